@@ -67,3 +67,28 @@ def events_total_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
     return window_counts(events(spark, folder))
+
+
+# DuckDB SQL over the ``events`` table stating what the analyses above return.
+
+KEEP_TYPES_SQL = """
+select event_id, event_type, user_id from events where event_type in ('click', 'purchase')
+"""
+
+RUNNING_SUM_BY_TYPE_SQL = """
+select event_id, event_type,
+       cast(sum(user_id * 10) over (partition by event_type order by event_id
+            range between unbounded preceding and current row) as bigint) as running_sum
+from events
+"""
+
+TOTAL_BY_TYPE_SQL = """
+select event_type, cast(sum(user_id * 10) as bigint) as total, count(*) as n from events group by event_type
+"""
+
+TUMBLING_COUNT_SQL = """
+select time_bucket(interval 3 seconds, ts) as window_start,
+       time_bucket(interval 3 seconds, ts) + interval 3 seconds as window_end,
+       event_type, count(*) as n
+from events where ts is not null group by all
+"""

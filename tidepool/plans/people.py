@@ -130,3 +130,57 @@ def people_overflow_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def people_labelled_print(spark: SparkSession, folder: str, label: str = PRINT_LABEL) -> DataFrame:
     out, _ = running_totals(people(spark, folder), label=label)
     return out.select("seq", F.col("label").alias("line"))
+
+
+# DuckDB SQL over the ``people`` table stating what the analyses above return.
+
+KEPT_PEOPLE_SQL = """
+select seq, name, age from people where name in ('Wilma', 'ASD')
+"""
+
+AGE_TIMES_TEN_SQL = """
+select seq, name, cast(cast(age as bigint) * 10 as integer) as age10 from people
+where age is null or cast(age as bigint) * 10 between -2147483648 and 2147483647
+"""
+
+RUNNING_SUM_BY_NAME_SQL = """
+select seq, name, cast(sum(age) over (partition by name order by seq
+       rows between unbounded preceding and current row) as bigint) as running_sum
+from people
+"""
+
+TOTAL_BY_NAME_SQL = """
+select name, cast(sum(age) as bigint) as total, count(*) as n from people group by name
+"""
+
+RENDER_TEXT_SQL = """
+select seq, coalesce(name, 'null') || ': age ' || coalesce(cast(age as varchar), 'null') as text from people
+"""
+
+RUNNING_TOTALS_SQL = """
+with kept as (
+  select seq, name, cast(age as bigint) * 10 as a10 from people where name in ('Wilma', 'ASD')
+), ok as (
+  select * from kept where a10 is null or a10 between -2147483648 and 2147483647
+), run as (
+  select seq, name, cast(a10 as integer) as age10,
+         cast(sum(a10) over (partition by name order by seq rows between unbounded preceding and current row)
+              as bigint) as running_sum
+  from ok
+)
+select seq, name, age10, running_sum,
+       'saaaaaaa> (' || name || ',' || coalesce(cast(running_sum as varchar), 'null') || ')' as label
+from run
+"""
+
+FINAL_TOTALS_SQL = """
+select name, cast(sum(a10) as bigint) as total, count(*) as n_rows from (
+  select name, cast(age as bigint) * 10 as a10 from people where name in ('Wilma', 'ASD')
+) where a10 is null or a10 between -2147483648 and 2147483647
+group by name
+"""
+
+OVERFLOW_REJECTS_SQL = """
+select seq, name, age, 'age10_overflow' as reason from people
+where name in ('Wilma', 'ASD') and cast(age as bigint) * 10 not between -2147483648 and 2147483647
+"""
