@@ -74,7 +74,7 @@ def text_archive(
     """
     cap = max(1, max_file_bytes // max_record_bytes)
     if max_lines_per_file:
-        cap = min(cap, max_lines_per_file) if max_lines_per_file < cap or max_record_bytes else max_lines_per_file
+        cap = min(cap, max_lines_per_file)
     writer = (
         lines.select(F.col("line").alias("value"), "bucket")
         .writeStream.format("text")
