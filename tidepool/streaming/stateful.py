@@ -24,21 +24,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 STATE_SCHEMA = "total long, n long, last_ms long"
 
 
-def _running(pdf: pd.DataFrame, value: str, order: str, start_total: int, start_n: int, peers: bool):
-    pdf = pdf.sort_values(order, kind="stable")
-    v = pdf[value]
-    step_sum = v.fillna(0).astype("int64").cumsum() + start_total
-    step_n = v.notna().astype("int64").cumsum() + start_n
-    if peers:
-        last_of_peer = ~pdf[order].duplicated(keep="last")
-        step_sum = step_sum.where(last_of_peer).bfill()
-        step_n = step_n.where(last_of_peer).bfill()
-    running = step_sum.where(step_n > 0).astype("Int64")
-    total = int(step_sum.iloc[-1]) if len(pdf) else start_total
-    n = int(step_n.iloc[-1]) if len(pdf) else start_n
-    return pdf.assign(running_sum=running), total, n
-
-
 def running_sum_stream(
     df: DataFrame,
     key: str,
@@ -58,32 +43,46 @@ def running_sum_stream(
     dropped from the state store once the watermark passes their expiry.
     """
 
+    # Defined here so the per-key function ships to Python workers by value.
+    def _running(pdf: pd.DataFrame, start_total: int, start_n: int, segment: pd.Series | None):
+        """Add running_sum to rows sorted by order; a new segment restarts from zero."""
+        v = pdf[value]
+        filled = v.fillna(0).astype("int64")
+        seen = v.notna().astype("int64")
+        if segment is None:
+            step_sum = filled.cumsum() + start_total
+            step_n = seen.cumsum() + start_n
+        else:
+            first = (segment == 0).astype("int64")
+            step_sum = filled.groupby(segment).cumsum() + first * start_total
+            step_n = seen.groupby(segment).cumsum() + first * start_n
+        if peers:
+            last_of_peer = ~pdf[order].duplicated(keep="last")
+            step_sum = step_sum.where(last_of_peer).bfill()
+            step_n = step_n.where(last_of_peer).bfill()
+        running = step_sum.where(step_n > 0).astype("Int64")
+        return pdf.assign(running_sum=running), int(step_sum.iloc[-1]), int(step_n.iloc[-1])
+
     def step(keys, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         total, n, last_ms = state.get if state.exists else (0, 0, None)
-        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
+        if len(pdf) == 0:
+            return
         if expire_after_ms is not None and event_time is not None:
-            pdf = pdf.sort_values(order, kind="stable")
             t = pdf[event_time].astype("int64")
             prev = t.shift(1)
             if last_ms is not None:
                 prev.iloc[0] = last_ms
-            gap_break = (t - prev) > expire_after_ms
-            segment = gap_break.cumsum()
-            parts = []
-            for seg, part in pdf.groupby(segment, sort=True):
-                if seg > 0:
-                    total, n = 0, 0
-                part, total, n = _running(part, value, order, total, n, peers)
-                parts.append(part)
-            out = pd.concat(parts, ignore_index=True)
+            segment = ((t - prev) > expire_after_ms).cumsum()
+            out, total, n = _running(pdf, total, n, segment)
             last_ms = int(t.max())
             state.update((total, n, last_ms))
             state.setTimeoutTimestamp(last_ms + expire_after_ms)
         else:
-            out, total, n = _running(pdf, value, order, total, n, peers)
+            out, total, n = _running(pdf, total, n, None)
             state.update((total, n, None))
         yield out[out_cols]
 
