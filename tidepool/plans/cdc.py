@@ -150,3 +150,70 @@ def write_user_dimension(spark: SparkSession, folder: str, target: str) -> None:
 
 def device_flow_hourly_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return C.device_flow_hourly(records(spark, folder))
+
+
+# DuckDB SQL over ``cdc_records`` stating what the byte- and order-level analyses above return.
+
+DEDUP_RECORDS_SQL = """
+select any_value(key) as key, any_value(value) as value, topic, "partition", "offset",
+       any_value("timestamp") as "timestamp", any_value(timestampType) as timestampType, count(*) as n_copies
+from cdc_records group by topic, "partition", "offset"
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+select "partition", key, min("offset") as first_offset, max("offset") as last_offset,
+       count(distinct "offset") as n_offsets, count(*) as n_rows
+from cdc_records where value is not null
+group by "partition", key, value having count(distinct "offset") >= 2
+"""
+
+LATE_RECORDS_SQL = """
+with pos as (select distinct "partition", "offset", "timestamp" from cdc_records),
+m as (
+  select *, max("timestamp") over (partition by "partition" order by "offset"
+        rows between unbounded preceding and 1 preceding) as prior_max
+  from pos
+)
+select "partition", "offset", "timestamp",
+       cast(floor((epoch_us(prior_max) - epoch_us("timestamp")) / 1000) as bigint) as lateness_ms
+from m where "timestamp" < prior_max - interval 3 seconds
+"""
+
+COMPACTED_VIEW_SQL = """
+with last as (
+  select "partition", key, max("offset") as "offset" from cdc_records group by "partition", key
+)
+select distinct r."partition", r.key, r."offset", r.value, r."timestamp"
+from cdc_records r join last using ("partition", key, "offset")
+where r.value is not null
+"""
+
+RUNNING_COUNT_BY_KEY_SQL = """
+with pos as (select distinct "partition", "offset", key, "timestamp" from cdc_records where key is not null)
+select "partition", "offset", key,
+       count(*) over (partition by key order by "timestamp", "partition", "offset"
+                      rows between unbounded preceding and current row) as running_n
+from pos
+"""
+
+TOP_KEYS_BY_HOUR_SQL = """
+with pos as (select distinct "partition", "offset", key, "timestamp" from cdc_records where key is not null),
+c as (select date_trunc('hour', "timestamp") as hour, key, count(*) as n from pos group by all),
+r as (select hour, cast(row_number() over (partition by hour order by n desc, key) as integer) as rank, key, n from c)
+select hour, rank, key, n from r where rank <= 10
+"""
+
+KEY_SESSIONS_SQL = """
+with pos as (select distinct "partition", "offset", key, "timestamp" from cdc_records where key is not null),
+g as (
+  select *, lag("timestamp") over (partition by key order by "timestamp", "partition", "offset") as prev from pos
+),
+s as (
+  select *, sum(case when prev is null or "timestamp" >= prev + interval 10 minutes then 1 else 0 end)
+        over (partition by key order by "timestamp", "partition", "offset" rows unbounded preceding) as sid
+  from g
+)
+select key, min("timestamp") as session_start, max("timestamp") + interval 10 minutes as session_end,
+       count(*) as n
+from s group by key, sid
+"""

@@ -26,3 +26,38 @@ def cdc_resume_offsets(spark: SparkSession, folder: str, group_id: str = "tt", t
 
 def consumer_lag_by_hour(spark: SparkSession, folder: str, group_id: str = "tt") -> DataFrame:
     return O.lag_by_hour(*_tables(spark, folder), group_id=group_id)
+
+
+# DuckDB SQL over ``consumer_offsets`` and ``cdc_records`` stating what the analyses above return.
+
+LATEST_COMMITS_SQL = """
+with c as (select distinct * from consumer_offsets),
+latest as (
+  select group_id, topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) as committed_offset,
+         max(committed_at) as committed_at, count(*) as n_commits
+  from c group by all
+),
+r as (select "partition", max("offset") + 1 as end_offset from cdc_records where topic = 'kafka_cdc' group by all)
+select l.group_id, l.topic, l."partition", l.committed_offset, l.committed_at,
+       case when l.committed_offset < 0 then 'negative'
+            when r.end_offset is null or l.topic <> 'kafka_cdc' then 'unknown_topic'
+            when l.committed_offset > r.end_offset then 'beyond_end' else 'ok' end as status,
+       l.n_commits
+from latest l left join r on l."partition" = r."partition" and l.topic = 'kafka_cdc'
+"""
+
+RESUME_OFFSETS_SQL = """
+with r as (
+  select "partition", min("offset") as earliest, max("offset") + 1 as end_offset
+  from cdc_records where topic = 'kafka_cdc' group by all
+),
+c as (select distinct group_id, topic, "partition", committed_offset, committed_at from consumer_offsets
+      where group_id = 'tt' and topic = 'kafka_cdc'),
+v as (
+  select c."partition", arg_max(committed_offset, (committed_at, committed_offset)) as committed
+  from c join r using ("partition") where committed_offset between earliest and end_offset group by all
+)
+select r."partition", v.committed, coalesce(v.committed, r.earliest) as start_offset, r.end_offset,
+       r.end_offset - coalesce(v.committed, r.earliest) as lag
+from r left join v using ("partition")
+"""
