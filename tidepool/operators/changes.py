@@ -30,8 +30,13 @@ def decoded(df: DataFrame) -> DataFrame:
 
 
 def parsed(df: DataFrame) -> DataFrame:
-    """Add ``value_text``, ``env`` (parsed envelope), ``outcome`` and ``op``."""
-    d = decoded(df).withColumn("env", E.parse_envelope("value_text"))
+    """Add ``value_text``, ``env`` (parsed envelope), ``outcome`` and ``op``.
+
+    The parse is produced by a one-element ``explode``: a generator output is
+    never inlined into later filters, so each value is parsed exactly once even
+    when the plan filters on members of the envelope.
+    """
+    d = decoded(df).withColumn("env", F.explode(F.array(E.parse_envelope("value_text"))))
     return d.withColumn("outcome", E.outcome("value", "env")).withColumn("op", E.op_of("env"))
 
 
@@ -63,7 +68,7 @@ def validation_counts(df: DataFrame) -> DataFrame:
 
 def keep_ops(df: DataFrame, ops: Iterable[str] = ("r",)) -> DataFrame:
     """Records whose value is one JSON object whose first ``op`` is a string in ``ops``."""
-    p = parsed(df)
+    p = parsed(df.where(F.col("value").isNotNull()))
     return p.where((F.col("outcome") == E.OK) & F.col("op").isin(list(ops)))
 
 
