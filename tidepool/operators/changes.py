@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import envelope as E
 from tidepool.functions.timeutil import hour_of, hour_of_ms
-from tidepool.operators.ordered import integer_block, neighbours, running_count, running_max_before, running_sum, time_block
+from tidepool.operators.ordered import (
+    integer_block,
+    neighbours,
+    ordered_scan,
+    running_count,
+    running_max_before,
+    time_block,
+)
 
 POSITION = ["topic", "partition", "offset"]
 CHANGE_OPS = ("r", "c", "u", "d")
@@ -314,9 +321,10 @@ def _event_block(block_ms: int) -> Column:
 def row_history(events: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
     """Every row version with its validity interval; deletes close the version before them."""
     e = events.withColumn("_opens", (F.col("op") != "d").cast("bigint"))
-    keys = ["table_name", "id"]
-    e = neighbours(e, keys, EVENT_ORDER, _event_block(block_ms), ["ts_ms"], prev=None, nxt="_next")
-    e = running_sum(e, keys, "_opens", EVENT_ORDER, _event_block(block_ms), "_version", peers=False)
+    e = ordered_scan(
+        e, ["table_name", "id"], EVENT_ORDER, _event_block(block_ms),
+        sums={"_version": "_opens"}, nxt=("_next", ["ts_ms"]),
+    )
     v = e.where(F.col("op") != "d")
     return v.select(
         "table_name", "id", F.col("_version").cast("int").alias("version"), "op",

@@ -3,28 +3,29 @@
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to
 one task.  When one key holds a large share of the data that task holds it all.
 Here each key's rows are cut into *blocks* by a coarse, order-preserving block
-expression (a range of the order column, a minute of event time):
-
-1. a summary per ``(key, block)`` is aggregated with map-side combining, so it
-   is small (one row per non-empty block);
-2. a window over the summary carries what came before each block (running
-   totals, the last row of the previous block, the first row of the next);
-3. the rows are joined to their block's carry on ``(key, block)`` and finished
-   with a window partitioned by ``(key, block)``.
-
-Steps 2 and 3 shuffle on ``(key, block)``, so the hot key is spread over as many
-tasks as it has blocks; the join and the final window share one exchange.
-Results equal the single-window form exactly.
+expression (a range of the order column, a slice of event time):
+
+1. the rows are shuffled once on ``(key, block)``, so the hot key is spread
+   over as many tasks as it has blocks;
+2. a summary per ``(key, block)`` is aggregated from that same shuffle output
+   (one row per non-empty block, no second read of the input);
+3. a window over the small summary carries what came before each block
+   (running totals, the last row of the previous block, the first row of the
+   next, the largest value so far);
+4. each row is joined to its block's carry and finished with one window
+   partitioned by ``(key, block)``.
+
+``ordered_scan`` does all requested computations in one such pass; the other
+functions are thin forms of it.  Results equal the single-window form exactly.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
+KEY = "_key"
 
 
 def _cols(names) -> list[str]:
@@ -51,13 +52,83 @@ def time_block(col: str, seconds: int = 60) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def _attach(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each row to its block's carry row; null-safe on the keys."""
-    c = carry.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col(BLOCK).alias("_c_blk"),
-                     *[F.col(x) for x in carry.columns if x not in keys and x != BLOCK])
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(c[f"_c_{k}"]) for k in keys] + [df[BLOCK] == c["_c_blk"]])
-    joined = df.join(c, cond, "left")
-    return joined.drop(*[f"_c_{k}" for k in keys], "_c_blk")
+def ordered_scan(
+    df: DataFrame,
+    keys,
+    order,
+    block: Column,
+    sums: dict[str, Column | str] | None = None,
+    peers: bool = False,
+    prev: tuple[str, list[str]] | None = None,
+    nxt: tuple[str, list[str]] | None = None,
+    max_before: dict[str, str] | None = None,
+) -> DataFrame:
+    """One blocked pass over the rows of each key in ``order``.
+
+    * ``sums``: ``{out: value}`` -- sum of non-null values up to and including
+      this row (peers in every order column share one result when ``peers``);
+      NULL while no non-null value has been seen.
+    * ``prev`` / ``nxt``: ``(out, cols)`` -- a struct of ``cols`` of the
+      previous / next row of the key, NULL when there is none.
+    * ``max_before``: ``{out: col}`` -- largest ``col`` over strictly earlier rows.
+
+    ``block`` must be non-decreasing in ``order`` within a key; order columns
+    must be non-null, and must order a key's rows strictly when ``prev`` /
+    ``nxt`` are asked for.
+    """
+    keys, order = _cols(keys), _cols(order)
+    sums, max_before = sums or {}, max_before or {}
+    d = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys])).withColumn(BLOCK, block)
+    for i, (out, value) in enumerate(sums.items()):
+        d = d.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+    d = d.repartition(KEY, BLOCK)
+
+    stamp = lambda cols: F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                                  F.struct(*cols).alias("_p"))
+    aggs = []
+    for i in range(len(sums)):
+        aggs += [F.sum(f"_v{i}").alias(f"_bs{i}"), F.count(f"_v{i}").alias(f"_bn{i}")]
+    if prev:
+        aggs.append(F.max(stamp(prev[1])).alias("_last"))
+    if nxt:
+        aggs.append(F.min(stamp(nxt[1])).alias("_first"))
+    for j, col in enumerate(max_before.values()):
+        aggs.append(F.max(col).alias(f"_bm{j}"))
+    summary = d.groupBy(KEY, BLOCK).agg(*aggs)
+
+    blocks = Window.partitionBy(KEY).orderBy(BLOCK)
+    before = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = []
+    for i in range(len(sums)):
+        carry_cols += [F.sum(f"_bs{i}").over(before).alias(f"_cs{i}"), F.sum(f"_bn{i}").over(before).alias(f"_cn{i}")]
+    if prev:
+        carry_cols.append(F.lag("_last").over(blocks).getField("_p").alias("_cprev"))
+    if nxt:
+        carry_cols.append(F.lead("_first").over(blocks).getField("_p").alias("_cnext"))
+    for j in range(len(max_before)):
+        carry_cols.append(F.max(f"_bm{j}").over(before).alias(f"_cm{j}"))
+    carry = summary.select(KEY, BLOCK, *carry_cols)
+
+    rows = d.join(carry, [KEY, BLOCK], "left")
+    w = Window.partitionBy(KEY, BLOCK).orderBy(*order)
+    upto = w if peers else w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    drop = [KEY, BLOCK]
+    for i, out in enumerate(sums):
+        n_seen = F.coalesce(F.col(f"_cn{i}"), F.lit(0)) + F.count(f"_v{i}").over(upto)
+        total = F.coalesce(F.col(f"_cs{i}"), F.lit(0)) + F.coalesce(F.sum(f"_v{i}").over(upto), F.lit(0))
+        rows = rows.withColumn(out, F.when(n_seen > 0, total))
+        drop += [f"_v{i}", f"_cs{i}", f"_cn{i}"]
+    if prev:
+        rows = rows.withColumn(prev[0], F.coalesce(F.lag(F.struct(*prev[1])).over(w), F.col("_cprev")))
+        drop.append("_cprev")
+    if nxt:
+        rows = rows.withColumn(nxt[0], F.coalesce(F.lead(F.struct(*nxt[1])).over(w), F.col("_cnext")))
+        drop.append("_cnext")
+    for j, (out, col) in enumerate(max_before.items()):
+        rows = rows.withColumn(out, F.greatest(F.max(col).over(strictly_before), F.col(f"_cm{j}")))
+        drop.append(f"_cm{j}")
+    return rows.drop(*drop)
 
 
 def running_sum(
@@ -74,32 +145,14 @@ def running_sum(
     Rows are ordered by ``order``; with ``peers`` rows equal in every order
     column share one result (a RANGE frame), else each row is its own step.
     ``out`` is NULL while no non-null value has been seen, and BIGINT for
-    integer values.  ``block`` must be non-decreasing in ``order`` within a key.
+    integer values.
     """
-    keys, order = _cols(keys), _cols(order)
-    v = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn(BLOCK, block).withColumn("_v", v)
-    summary = d.groupBy(*keys, BLOCK).agg(F.sum("_v").alias("_bs"), F.count("_v").alias("_bn"))
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *keys,
-        BLOCK,
-        F.sum("_bs").over(before).alias("_off_s"),
-        F.sum("_bn").over(before).alias("_off_n"),
-    )
-    rows = _attach(d, carry, keys)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    if not peers:
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n_seen = F.coalesce(F.col("_off_n"), F.lit(0)) + F.count("_v").over(w)
-    total = F.coalesce(F.col("_off_s"), F.lit(0)) + F.coalesce(F.sum("_v").over(w), F.lit(0))
-    result = rows.withColumn(out, F.when(n_seen > 0, total))
-    return result.drop(BLOCK, "_v", "_off_s", "_off_n")
+    return ordered_scan(df, keys, order, block, sums={out: value}, peers=peers)
 
 
 def running_count(df: DataFrame, keys, order, block: Column, out: str = "running_n") -> DataFrame:
     """Add ``out`` = number of rows of the same key up to and including this one (rows frame)."""
-    return running_sum(df, keys, F.lit(1).cast("bigint"), order, block, out, peers=False)
+    return ordered_scan(df, keys, order, block, sums={out: F.lit(1).cast("bigint")})
 
 
 def neighbours(
@@ -111,44 +164,15 @@ def neighbours(
     prev: str | None = "_prev",
     nxt: str | None = None,
 ) -> DataFrame:
-    """Add structs ``prev`` / ``nxt`` holding ``cols`` of the previous / next row of the same key.
-
-    The struct is NULL when there is no such row (a NULL inside means the
-    neighbour exists and its value is NULL).  Order columns must be non-null
-    and must order the rows of a key strictly.
-    """
-    keys, order, cols = _cols(keys), _cols(order), _cols(cols)
-    d = df.withColumn(BLOCK, block)
-    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_p"))
-    summary = d.groupBy(*keys, BLOCK).agg(F.min(ordered).alias("_first"), F.max(ordered).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(BLOCK)
-    carry_cols = []
-    if prev:
-        carry_cols.append(F.lag("_last").over(wb).getField("_p").alias("_carry_prev"))
-    if nxt:
-        carry_cols.append(F.lead("_first").over(wb).getField("_p").alias("_carry_next"))
-    carry = summary.select(*keys, BLOCK, *carry_cols)
-    rows = _attach(d, carry, keys)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    me = F.struct(*cols)
-    if prev:
-        rows = rows.withColumn(prev, F.coalesce(F.lag(me).over(w), F.col("_carry_prev")))
-    if nxt:
-        rows = rows.withColumn(nxt, F.coalesce(F.lead(me).over(w), F.col("_carry_next")))
-    return rows.drop(BLOCK, "_carry_prev", "_carry_next")
+    """Add structs ``prev`` / ``nxt`` holding ``cols`` of the previous / next row of the same key."""
+    cols = _cols(cols)
+    return ordered_scan(
+        df, keys, order, block, prev=(prev, cols) if prev else None, nxt=(nxt, cols) if nxt else None
+    )
 
 
 def running_max_before(
     df: DataFrame, keys, order, block: Column, value: str, out: str = "_prior_max"
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over earlier rows of the same key (strictly before)."""
-    keys, order = _cols(keys), _cols(order)
-    d = df.withColumn(BLOCK, block)
-    summary = d.groupBy(*keys, BLOCK).agg(F.max(value).alias("_bm"))
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, BLOCK, F.max("_bm").over(before).alias("_carry_max"))
-    rows = _attach(d, carry, keys)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_block = F.max(value).over(w)
-    rows = rows.withColumn(out, F.greatest(in_block, F.col("_carry_max")))
-    return rows.drop(BLOCK, "_carry_max")
+    return ordered_scan(df, keys, order, block, max_before={out: value})
