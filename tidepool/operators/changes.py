@@ -25,6 +25,7 @@ from tidepool.operators.ordered import (
     running_max_before,
     time_block,
 )
+from tidepool.runtime import cut_lineage
 
 POSITION = ["topic", "partition", "offset"]
 CHANGE_OPS = ("r", "c", "u", "d")
@@ -299,6 +300,11 @@ def change_events(df: DataFrame) -> DataFrame:
     return p.where(F.col("table_name").isNotNull() & F.col("id").isNotNull())
 
 
+def staged_change_events(df: DataFrame) -> DataFrame:
+    """``change_events`` parsed once and written to the shared folder, for analyses that scan them twice."""
+    return cut_lineage(change_events(df), "change-events")
+
+
 EVENT_ORDER = ["ts_ms", "timestamp", "partition", "offset"]
 
 

@@ -128,11 +128,11 @@ def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_row_history(spark: SparkSession, folder: str) -> DataFrame:
-    return C.row_history(C.change_events(records(spark, folder)))
+    return C.row_history(C.staged_change_events(records(spark, folder)))
 
 
 def cdc_invalid_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return C.invalid_transitions(C.change_events(records(spark, folder)))
+    return C.invalid_transitions(C.staged_change_events(records(spark, folder)))
 
 
 def cdc_update_changed_fields(spark: SparkSession, folder: str) -> DataFrame:

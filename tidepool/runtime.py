@@ -32,13 +32,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and return a frame reading it back.
 
-    Uses ``DataFrame.checkpoint`` into the shared checkpoint folder; the
-    session's checkpoint folder is set from the shared root when needed.
+    One job computes the plan and writes it; everything downstream reads the
+    written files, so the plan is never recomputed (not even when a task or an
+    executor is lost) and later scans prune columns.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
