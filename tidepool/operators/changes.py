@@ -190,11 +190,21 @@ def running_count_by_key(df: DataFrame, block_seconds: int = 60) -> DataFrame:
     return out.select("partition", "offset", "key", "running_n")
 
 
-def top_keys_by_hour(df: DataFrame, k: int = 10) -> DataFrame:
+def top_keys_by_hour(df: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
+    """The ``k`` keys with most records per hour (ties by key bytes), exact.
+
+    Ranking is done in two steps so no hour's keys meet in one task: first the
+    top ``k`` within each (hour, hash-salt) group, then the top ``k`` of those
+    per hour, at most ``salts * k`` rows.  The global top ``k`` of an hour is
+    always among the union of the per-salt tops.
+    """
     d = once_per_position(df).where(F.col("key").isNotNull()).withColumn("hour", hour_of(F.col("timestamp")))
     counts = d.groupBy("hour", "key").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("hour").orderBy(F.col("n").desc(), F.col("key").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    ranking = [F.col("n").desc(), F.col("key").asc()]
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(salts)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("hour", "_salt").orderBy(*ranking)))
+    local = local.where(F.col("_r") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("hour").orderBy(*ranking)))
     return ranked.where(F.col("rank") <= k).select("hour", F.col("rank").cast("int"), "key", "n")
 
 
