@@ -141,3 +141,34 @@ def test_count_by_after_sex(spark, folder):
             want[sex] += 1
     got = {r.sex: r.n for r in cdc.cdc_count_by_after_sex(spark, folder).collect()}
     assert got == dict(want)
+
+
+def plain(v):
+    """JSON value with objects as dicts (first occurrence of a name wins) for value comparison."""
+    if isinstance(v, M.Obj):
+        out = {}
+        for k, x in v:
+            out.setdefault(k, plain(x))
+        return out
+    if isinstance(v, list):
+        return [plain(x) for x in v]
+    return v
+
+
+def test_update_changed_fields(spark, folder):
+    want = Counter()
+    for p, o, k, v, ts, e in parsed_rows(folder, once=True):
+        if M.outcome(v, e) != "ok" or M.op_of(e) != "u":
+            continue
+        b, a = e.get("before"), e.get("after")
+        if not (isinstance(b, M.Obj) and isinstance(a, M.Obj)):
+            continue
+        pb, pa = plain(b), plain(a)
+        names = set(pb) | set(pa)
+        changed = sorted(n for n in names if (n in pb) != (n in pa) or pb.get(n) != pa.get(n))
+        table = M.path(e, "source.table")
+        aid = a.get("id")
+        want[(p, o, table if isinstance(table, str) else None, aid if M.is_int(aid) else None, tuple(changed))] += 1
+    got = Counter((r.partition, r.offset, r.table_name, r.id, tuple(r.changed))
+                  for r in cdc.cdc_update_changed_fields(spark, folder).collect())
+    assert got == want
