@@ -172,3 +172,93 @@ def test_update_changed_fields(spark, folder):
     got = Counter((r.partition, r.offset, r.table_name, r.id, tuple(r.changed))
                   for r in cdc.cdc_update_changed_fields(spark, folder).collect())
     assert got == want
+
+
+def typed_user(after):
+    import decimal
+    import re
+
+    def text(x):
+        return x if isinstance(x, str) else None
+
+    def as_text(x):
+        if x is None:
+            return None
+        if isinstance(x, str):
+            return x
+        if isinstance(x, bool):
+            return "true" if x else "false"
+        if isinstance(x, (int, decimal.Decimal)):
+            return str(x)
+        return json_text(x)
+
+    def int32(x):
+        if M.is_int(x):
+            n = x
+        elif isinstance(x, str) and re.fullmatch(r"[+-]?[0-9]+", x):
+            n = int(x)
+        else:
+            return None
+        return n if -(2**31) <= n < 2**31 else None
+
+    def dec(x):
+        if isinstance(x, bool) or x is None:
+            return None
+        if isinstance(x, (int, decimal.Decimal)):
+            s = str(x)
+        elif isinstance(x, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", x):
+            s = x
+        else:
+            return None
+        if "e" in s.lower():
+            return None
+        whole, _, frac = s.lstrip("+-").partition(".")
+        if len(frac.rstrip("0")) > 9 or len(whole.lstrip("0") or "0") > 29:
+            return None
+        return decimal.Decimal(s).quantize(decimal.Decimal("1e-9"))
+
+    def ms(x):
+        return x if M.is_int(x) else None
+
+    return (text(after.get("name")), as_text(after.get("sex")), int32(after.get("age")), text(after.get("city")),
+            dec(after.get("balance")), text(after.get("remark")), ms(after.get("updated_at")))
+
+
+def json_text(x):
+    import json
+
+    return json.dumps(plain(x), separators=(",", ":"), sort_keys=True)
+
+
+def test_user_dimension(spark, folder):
+    import decimal
+    import json
+
+    def parse_exact(value):
+        text = bytes(value).decode("utf-8", errors="replace")
+        try:
+            obj, _ = json.JSONDecoder(object_pairs_hook=M.Obj, parse_float=decimal.Decimal).raw_decode(text.lstrip())
+        except ValueError:
+            return None
+        return obj if isinstance(obj, M.Obj) else None
+
+    big = -(2**63)
+    last = {}
+    for p, o, k, v, ts, _ in parsed_rows(folder, once=True):
+        e = parse_exact(v) if v is not None else None
+        op = M.op_of(e)
+        if op not in ("r", "c", "u", "d"):
+            continue
+        table = M.path(e, "source.table")
+        rid = M.path(e, "before.id" if op == "d" else "after.id")
+        if not isinstance(table, str) or not M.is_int(rid):
+            continue
+        t = e.get("ts_ms")
+        rank = (t if M.is_int(t) else big, ts, p, o)
+        if (table, rid) not in last or rank > last[(table, rid)][0]:
+            last[(table, rid)] = (rank, op, e.get("after"))
+    want = {rid: typed_user(after) for (table, rid), (_, op, after) in last.items()
+            if table == "user_info" and op != "d" and isinstance(after, M.Obj)}
+    got = {r.id: (r.name, r.sex, r.age, r.city, r.balance, r.remark, r.updated_at_ms)
+           for r in cdc.cdc_user_dimension(spark, folder).collect()}
+    assert got == want
