@@ -37,6 +37,18 @@ def decoded(df: DataFrame) -> DataFrame:
     return df.withColumn("value_text", E.decode_utf8("value"))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over all cores before CPU-heavy work when it arrives in fewer splits.
+
+    Large inputs already have many more splits than cores and pass through
+    unchanged; a streaming frame is left to its source's partitioning.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parsed(df: DataFrame) -> DataFrame:
     """Add ``value_text``, ``env`` (parsed envelope), ``outcome`` and ``op``.
 
@@ -44,7 +56,7 @@ def parsed(df: DataFrame) -> DataFrame:
     never inlined into later filters, so each value is parsed exactly once even
     when the plan filters on members of the envelope.
     """
-    d = decoded(df).withColumn("env", F.explode(F.array(E.parse_envelope("value_text"))))
+    d = decoded(spread_for_cpu(df)).withColumn("env", F.explode(F.array(E.parse_envelope("value_text"))))
     return d.withColumn("outcome", E.outcome("value", "env")).withColumn("op", E.op_of("env"))
 
 
@@ -291,12 +303,15 @@ def key_value_mismatch(df: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def change_events(df: DataFrame) -> DataFrame:
-    """Row change events: op r/c/u/d, a string source.table and an integer row id; one per position.
+def change_events(df: DataFrame, once: bool = True) -> DataFrame:
+    """Row change events: op r/c/u/d, a string source.table and an integer row id.
 
-    Columns: table_name, id, op, ts_ms, timestamp, partition, offset, after (VARIANT).
+    Columns: table_name, id, op, ts_ms, timestamp, partition, offset, after
+    (VARIANT).  With ``once`` repeated deliveries of a position count once;
+    callers whose result a repeat cannot change skip that shuffle.
     """
-    p = parsed(once_per_position(df)).where((F.col("outcome") == E.OK) & F.col("op").isin(*CHANGE_OPS))
+    src = once_per_position(df) if once else df
+    p = parsed(src.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*CHANGE_OPS))
     p = p.select(
         E.table_name("env").alias("table_name"),
         E.row_id("env", F.col("op")).alias("id"),

@@ -124,7 +124,7 @@ def cdc_key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    return C.current_state(C.change_events(records(spark, folder)))
+    return C.current_state(C.change_events(records(spark, folder), once=False))
 
 
 def cdc_row_history(spark: SparkSession, folder: str) -> DataFrame:

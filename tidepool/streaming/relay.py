@@ -66,21 +66,24 @@ def run_relay(
     ops = list(ops)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        p = C.parsed(batch).select(
-            "partition", "offset", "outcome", "op", "value", "value_text",
-            E.strip_members("env", ("source",)).alias("out_value"),
+        parsed = C.parsed(batch)
+        keep = (F.col("outcome") == E.OK) & F.col("op").isin(ops)
+        aside = F.col("outcome").isin(E.MALFORMED, E.NO_OP)
+        p = parsed.where(keep | aside).select(
+            "partition", "offset", F.when(keep, F.lit("kept")).otherwise(F.col("outcome")).alias("route"),
+            F.when(keep, E.strip_members("env", ("source",))).alias("out_value"),
+            F.when(keep & F.lit(print_kept), F.col("value_text")).alias("value_text"),
+            F.when(aside, F.col("value")).alias("value"),
         ).persist()
         try:
-            kept = p.where((F.col("outcome") == E.OK) & F.col("op").isin(ops))
+            kept = p.where(F.col("route") == "kept")
             kept.select("partition", "offset", "out_value").write.mode("overwrite").parquet(
                 f"{out}/relayed/batch_id={batch_id}"
             )
-            p.where(F.col("outcome").isin(E.MALFORMED, E.NO_OP)).select(
-                "partition", "offset", F.col("outcome").alias("reason"), "value"
+            p.where(F.col("route") != "kept").select(
+                "partition", "offset", F.col("route").alias("reason"), "value"
             ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-            printed = kept.where(F.col("value_text").isNotNull()).select(
-                F.lit("printed").alias("branch"), "partition", "offset"
-            )
+            printed = kept.select(F.lit("printed").alias("branch"), "partition", "offset")
             sent = kept.where(F.col("out_value").isNotNull()).select(
                 F.lit("relayed").alias("branch"), "partition", "offset"
             )
