@@ -162,10 +162,12 @@ def late_records(df: DataFrame, delay_seconds: float = 3.0) -> DataFrame:
 
 def tombstone_pairs(df: DataFrame) -> DataFrame:
     """For each tombstone, the previous record of its key in the partition and whether it is a delete."""
-    p = parsed(once_per_position(df))
-    p = p.withColumn("_op_any", E.as_text(E.member("env", "op")))
+    p = parsed(df).select(
+        *POSITION, "key", F.col("value").isNull().alias("_tombstone"), E.as_text(E.member("env", "op")).alias("_op_any")
+    )
+    p = once_per_position(p)
     p = neighbours(p, ["partition", "key"], "offset", _offset_block(p), ["offset", "_op_any"], prev="_prev")
-    t = p.where(F.col("value").isNull())
+    t = p.where(F.col("_tombstone"))
     prev_op = F.col("_prev._op_any")
     return t.select(
         "partition",
@@ -273,10 +275,11 @@ def key_sessions(df: DataFrame, gap_seconds: int = 600, block_seconds: int = 600
 
 
 def event_lag_stats(df: DataFrame) -> DataFrame:
-    p = parsed(once_per_position(df)).where(F.col("outcome") == E.OK)
-    p = p.withColumn("_ts_ms", E.ts_ms("env")).where(F.col("_ts_ms").isNotNull())
+    p = parsed(df.where(F.col("value").isNotNull())).where(F.col("outcome") == E.OK)
+    p = p.select(*POSITION, "timestamp", "env", E.ts_ms("env").alias("_ts_ms")).where(F.col("_ts_ms").isNotNull())
+    p = once_per_position(p.select(*POSITION, "timestamp", "_ts_ms", E.table_name("env").alias("_table")))
     p = p.select(
-        E.table_name("env").alias("table_name"),
+        F.col("_table").alias("table_name"),
         hour_of_ms(F.col("_ts_ms")).alias("hour"),
         (F.unix_millis("timestamp") - F.col("_ts_ms")).alias("delay_ms"),
     )
@@ -287,14 +290,14 @@ def event_lag_stats(df: DataFrame) -> DataFrame:
 
 
 def key_value_mismatch(df: DataFrame) -> DataFrame:
-    p = parsed(once_per_position(df).where(F.col("value").isNotNull()))
+    p = parsed(df.where(F.col("value").isNotNull()))
     key_env = E.parse_envelope(E.decode_utf8("key"))
     key_id = E.as_bigint(E.member(key_env, "id"))
     value_id = F.when(
         F.col("outcome") == E.OK,
         F.coalesce(E.as_bigint(E.path_variant("env", "after.id")), E.as_bigint(E.path_variant("env", "before.id"))),
     )
-    p = p.select("partition", "offset", key_id.alias("key_id"), value_id.alias("value_id"))
+    p = once_per_position(p.select(*POSITION, key_id.alias("key_id"), value_id.alias("value_id"))).drop("topic")
     reason = (
         F.when(F.col("key_id").isNull(), F.lit("bad_key"))
         .when(F.col("value_id").isNull(), F.lit("bad_value"))
@@ -310,9 +313,9 @@ def change_events(df: DataFrame, once: bool = True) -> DataFrame:
     (VARIANT).  With ``once`` repeated deliveries of a position count once;
     callers whose result a repeat cannot change skip that shuffle.
     """
-    src = once_per_position(df) if once else df
-    p = parsed(src.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*CHANGE_OPS))
+    p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*CHANGE_OPS))
     p = p.select(
+        "topic",
         E.table_name("env").alias("table_name"),
         E.row_id("env", F.col("op")).alias("id"),
         "op",
@@ -322,7 +325,8 @@ def change_events(df: DataFrame, once: bool = True) -> DataFrame:
         "offset",
         E.member("env", "after").alias("after"),
     )
-    return p.where(F.col("table_name").isNotNull() & F.col("id").isNotNull())
+    p = p.where(F.col("table_name").isNotNull() & F.col("id").isNotNull())
+    return (once_per_position(p) if once else p).drop("topic")
 
 
 def staged_change_events(df: DataFrame) -> DataFrame:
@@ -390,16 +394,17 @@ def _same_json(x: Column, y: Column) -> Column:
 
 
 def update_changed_fields(df: DataFrame) -> DataFrame:
-    p = parsed(once_per_position(df)).where((F.col("outcome") == E.OK) & (F.col("op") == "u"))
+    p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & (F.col("op") == "u"))
     before, after = E.member("env", "before"), E.member("env", "after")
     p = p.where(E.is_object(before) & E.is_object(after))
     p = p.select(
-        "partition", "offset",
+        "topic", "partition", "offset",
         E.table_name("env").alias("table_name"),
         E.as_bigint(E.path_variant("env", "after.id")).alias("id"),
         F.variant_get(before, "$", "map<string,variant>").alias("b"),
         F.variant_get(after, "$", "map<string,variant>").alias("a"),
     )
+    p = once_per_position(p)
     names = F.array_distinct(F.concat(F.map_keys("b"), F.map_keys("a")))
 
     def changed(k):
@@ -412,10 +417,11 @@ def update_changed_fields(df: DataFrame) -> DataFrame:
 
 
 def device_flow_hourly(df: DataFrame) -> DataFrame:
-    p = parsed(once_per_position(df)).where((F.col("outcome") == E.OK) & F.col("op").isin(*VERSION_OPS))
+    p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*VERSION_OPS))
     p = p.where(E.table_name("env") == "device_flowdata")
     after = E.member("env", "after")
     p = p.where(E.is_object(after)).select(
+        *POSITION,
         E.as_string(E.path_variant("env", "after.device_id")).alias("device_id"),
         E.as_bigint(E.path_variant("env", "after.up_bytes")).alias("up"),
         E.as_bigint(E.path_variant("env", "after.down_bytes")).alias("down"),
@@ -423,6 +429,7 @@ def device_flow_hourly(df: DataFrame) -> DataFrame:
     )
     p = p.where(F.col("device_id").isNotNull() & F.col("up").isNotNull() & F.col("down").isNotNull()
                 & F.col("at").isNotNull())
+    p = once_per_position(p)
     return p.groupBy("device_id", hour_of_ms(F.col("at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("up").alias("up_bytes"), F.sum("down").alias("down_bytes")
     )

@@ -102,7 +102,8 @@ def cdc_key_sessions(spark: SparkSession, folder: str, gap_seconds: int = 600) -
 
 
 def cdc_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    ok = C.parsed(C.once_per_position(records(spark, folder))).where(F.col("outcome") == E.OK)
+    ok = C.parsed(records(spark, folder).where(F.col("value").isNotNull())).where(F.col("outcome") == E.OK)
+    ok = C.once_per_position(ok.select(*C.POSITION, "timestamp", "op"))
     return sliding_count(ok, "timestamp", "60 seconds", "10 seconds", "op")
 
 
