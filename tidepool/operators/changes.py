@@ -266,7 +266,8 @@ def key_sessions(df: DataFrame, gap_seconds: int = 600, block_seconds: int = 600
     d = neighbours(d, "key", order, blk, ["timestamp"], prev="_prev")
     gap = F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})")
     starts = F.col("_prev").isNull() | (F.col("timestamp") >= F.col("_prev.timestamp") + gap)
-    d = d.withColumn("_start_ts", F.when(starts, F.col("timestamp")))
+    d = d.withColumn("_start_ts", F.when(starts, F.col("timestamp"))).drop("_prev")
+    d = cut_lineage(d, "session-starts")
     d = running_max_before(d, "key", order, blk, "_start_ts", "_prior_start")
     d = d.withColumn("session_start", F.coalesce(F.col("_start_ts"), F.col("_prior_start")))
     return d.groupBy("key", "session_start").agg(
