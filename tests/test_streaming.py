@@ -105,3 +105,12 @@ def test_relay_quarantines_and_strips(spark):
     assert relayed == {0: '{"op":"r","after":{"id":1}}', 5: '{"op":"r","after":null}'}
     quarantined = {r.offset: r.reason for r in read_batch_table(spark, f"{out}/quarantine").collect()}
     assert quarantined == {2: "malformed", 3: "no_op"}
+
+
+def test_quarantine_matches_classification(spark, odd_dir):
+    from tidepool.plans import cdc
+    from tidepool.streaming.relay import cdc_quarantine_records
+
+    got = Counter(map(tuple, cdc_quarantine_records(spark, odd_dir).collect()))
+    classified = cdc.cdc_classify_records(spark, odd_dir).where(F.col("outcome").isin("malformed", "no_op"))
+    assert got == Counter(map(tuple, classified.select("partition", "offset", "outcome").collect()))

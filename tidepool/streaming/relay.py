@@ -55,13 +55,16 @@ def run_relay(
     ops: Iterable[str] = ("r",),
     print_kept: bool = False,
     trigger_interval: str | None = None,
+    kafka: dict[str, str] | None = None,
 ):
     """Run the relay over a streaming Kafka-record frame; outputs under ``out``.
 
     ``out/relayed`` holds the published records, ``out/quarantine`` the set-aside
     ones, ``out/branch_counts`` per-batch row counts of the printed and relayed
     branches.  Each batch is parsed once; the derived columns are cached and
-    shared by every branch.
+    shared by every branch.  With ``kafka`` (``kafka.bootstrap.servers`` and
+    ``topic`` options) the relayed records are also published to that topic as
+    UTF-8 values without key, the source position in the headers.
     """
     ops = list(ops)
 
@@ -83,6 +86,8 @@ def run_relay(
             p.where(F.col("route") != "kept").select(
                 "partition", "offset", F.col("route").alias("reason"), "value"
             ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            if kafka:
+                as_topic_records(kept).write.format("kafka").options(**kafka).save()
             printed = kept.select(F.lit("printed").alias("branch"), "partition", "offset")
             sent = kept.where(F.col("out_value").isNotNull()).select(
                 F.lit("relayed").alias("branch"), "partition", "offset"
@@ -99,6 +104,12 @@ def run_relay(
     return run_until_done(writer, trigger_interval)
 
 
+def cdc_quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the relay sets aside, with partition, offset and reason (malformed or no_op)."""
+    out = _run(spark, folder)
+    return read_batch_table(spark, f"{out}/quarantine").select("partition", "offset", "reason")
+
+
 def _run(spark: SparkSession, folder: str):
     out, chk = fresh_folder(spark, "relay-out"), fresh_folder(spark, "relay-chk")
     run_relay(topic_from_files(spark, folder), out, chk)
