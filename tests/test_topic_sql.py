@@ -15,6 +15,8 @@ CASES = [
     (cdc.cdc_key_sessions, cdc.KEY_SESSIONS_SQL),
     (co.consumer_latest_commits, co.LATEST_COMMITS_SQL),
     (co.cdc_resume_offsets, co.RESUME_OFFSETS_SQL),
+    (co.consumer_commit_anomalies, co.COMMIT_ANOMALIES_SQL),
+    (co.consumer_lag_by_hour, co.LAG_BY_HOUR_SQL),
     (ar.archive_bucket_inventory, ar.BUCKET_INVENTORY_SQL),
     (ar.archive_roll_policy_audit, ar.ROLL_POLICY_AUDIT_SQL),
     (ar.archive_stale_parts, ar.STALE_PARTS_SQL),
