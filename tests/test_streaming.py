@@ -114,3 +114,18 @@ def test_quarantine_matches_classification(spark, odd_dir):
     got = Counter(map(tuple, cdc_quarantine_records(spark, odd_dir).collect()))
     classified = cdc.cdc_classify_records(spark, odd_dir).where(F.col("outcome").isin("malformed", "no_op"))
     assert got == Counter(map(tuple, classified.select("partition", "offset", "outcome").collect()))
+
+
+def test_incremental_current_state_equals_batch(spark, sf001):
+    from tidepool.plans import cdc
+    from tidepool.streaming.merge import merge_current_state, read_current_state
+
+    recs = cdc.records(spark, sf001)
+    src, state, chk = fresh_folder(spark, "topic"), fresh_folder(spark, "state"), fresh_folder(spark, "state-chk")
+    n = write_slices(recs, "offset", src, "cdc_records", 3)
+    merge_current_state(read_slices(spark, src, KAFKA_RECORD), state, chk)
+    merge_current_state(read_slices(spark, src, KAFKA_RECORD), state, chk)
+    got = read_current_state(spark, state, n - 1)
+    want = cdc.cdc_current_state(spark, sf001)
+    key = lambda r: (r.table_name, r.id, r.last_op, r.last_ts_ms, r.row_json)
+    assert Counter(map(key, got.collect())) == Counter(map(key, want.collect()))
