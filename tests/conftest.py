@@ -45,3 +45,11 @@ def odd_dir(data_root):
     if not os.path.isdir(folder):
         pytest.skip("no odd-row tables")
     return folder
+
+
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    """Cut every key into many blocks, so ordered operators run their multi-block path on small tables."""
+    from tidepool.operators import ordered
+
+    monkeypatch.setattr(ordered, "ROWS_PER_BLOCK", 500)

@@ -21,6 +21,7 @@ from tidepool.operators.ordered import (
     integer_block,
     neighbours,
     ordered_scan,
+    range_block,
     running_count,
     running_max_before,
     time_block,
@@ -198,9 +199,10 @@ def dedup(df: DataFrame) -> DataFrame:
     )
 
 
-def running_count_by_key(df: DataFrame, block_seconds: int = 60) -> DataFrame:
+def running_count_by_key(df: DataFrame) -> DataFrame:
     d = once_per_position(df).where(F.col("key").isNotNull()).select("partition", "offset", "key", "timestamp")
-    out = running_count(d, "key", ["timestamp", "partition", "offset"], time_block("timestamp", block_seconds))
+    # Block ranges come from the raw rows: one column scan, no second deduplication.
+    out = running_count(d, "key", ["timestamp", "partition", "offset"], time_block(df, "timestamp"))
     return out.select("partition", "offset", "key", "running_n")
 
 
@@ -254,7 +256,7 @@ def value_size_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99"), "max_size")
 
 
-def key_sessions(df: DataFrame, gap_seconds: int = 600, block_seconds: int = 600) -> DataFrame:
+def key_sessions(df: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Sessions per key: a new one starts at a record ``gap`` or more after the previous record.
 
     Equal to ``session_window`` semantics over the whole input in time order,
@@ -262,7 +264,7 @@ def key_sessions(df: DataFrame, gap_seconds: int = 600, block_seconds: int = 600
     """
     order = ["timestamp", "partition", "offset"]
     d = once_per_position(df).where(F.col("key").isNotNull()).select("key", "partition", "offset", "timestamp")
-    blk = time_block("timestamp", block_seconds)
+    blk = time_block(df, "timestamp")
     d = neighbours(d, "key", order, blk, ["timestamp"], prev="_prev")
     gap = F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})")
     starts = F.col("_prev").isNull() | (F.col("timestamp") >= F.col("_prev.timestamp") + gap)
@@ -350,15 +352,15 @@ def current_state(events: DataFrame) -> DataFrame:
     )
 
 
-def _event_block(block_ms: int) -> Column:
-    return F.floor(F.coalesce(F.col("ts_ms"), F.lit(-(2**62))) / F.lit(block_ms)).cast("bigint")
+def _event_block(events: DataFrame) -> Column:
+    return range_block(events, F.col("ts_ms"))
 
 
-def row_history(events: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+def row_history(events: DataFrame) -> DataFrame:
     """Every row version with its validity interval; deletes close the version before them."""
     e = events.withColumn("_opens", (F.col("op") != "d").cast("bigint"))
     e = ordered_scan(
-        e, ["table_name", "id"], EVENT_ORDER, _event_block(block_ms),
+        e, ["table_name", "id"], EVENT_ORDER, _event_block(e),
         sums={"_version": "_opens"}, nxt=("_next", ["ts_ms"]),
     )
     v = e.where(F.col("op") != "d")
@@ -369,10 +371,10 @@ def row_history(events: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
     )
 
 
-def invalid_transitions(events: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+def invalid_transitions(events: DataFrame) -> DataFrame:
     """Events that contradict the row's state before them (live after r/c/u, missing after d or at start)."""
     keys = ["table_name", "id"]
-    e = neighbours(events, keys, EVENT_ORDER, _event_block(block_ms), ["op"], prev="_prev")
+    e = neighbours(events, keys, EVENT_ORDER, _event_block(events), ["op"], prev="_prev")
     live = F.col("_prev").isNotNull() & (F.col("_prev.op") != "d")
     reason = (
         F.when(F.col("op").isin("r", "c") & live, F.lit("create_live"))

@@ -32,24 +32,41 @@ def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def integer_block(df: DataFrame, col: str, target_blocks: int = 4096) -> Column:
-    """Block expression for an integer order column: ranges of equal width.
+# Largest number of blocks per key, and the rows a block should hold at least.
+TARGET_BLOCKS = 1 << 16
+ROWS_PER_BLOCK = 1_000_000
 
-    The width comes from the column's min and max (one small aggregate whose
-    result is a single row), so the block count stays near ``target_blocks``
-    at any data size.
+
+def range_block(df: DataFrame, value: Column, target_blocks: int | None = None,
+                rows_per_block: int | None = None) -> Column:
+    """Block expression over a numeric order value: equal-width ranges, NULL values in block -1.
+
+    Range and row count come from one small aggregate (a single row).  The
+    block count grows with the data, about one block per ``rows_per_block``
+    rows up to ``target_blocks``: small inputs use one block, large inputs
+    split every key, the hottest included, across many tasks.
     """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
+    target_blocks = target_blocks or TARGET_BLOCKS
+    rows_per_block = rows_per_block or ROWS_PER_BLOCK
+    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
+    lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
         return F.lit(0).cast("bigint")
-    width = max(1, -(-(hi - lo + 1) // target_blocks))
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    blocks = max(1, min(target_blocks, -(-n // rows_per_block)))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // blocks))
+    return F.when(value.isNull(), F.lit(-1).cast("bigint")).otherwise(
+        F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+    )
+
+
+def integer_block(df: DataFrame, col: str, target_blocks: int | None = None, rows_per_block: int | None = None) -> Column:
+    """Block expression for an integer order column."""
+    return range_block(df, F.col(col), target_blocks, rows_per_block)
 
 
-def time_block(col: str, seconds: int = 60) -> Column:
-    """Block expression for a timestamp order column: epoch-aligned slices of ``seconds``."""
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("bigint")
+def time_block(df: DataFrame, col: str, target_blocks: int | None = None, rows_per_block: int | None = None) -> Column:
+    """Block expression for a timestamp order column (ranges of epoch microseconds)."""
+    return range_block(df, F.unix_micros(F.col(col)), target_blocks, rows_per_block)
 
 
 def ordered_scan(
