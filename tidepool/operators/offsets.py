@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timeutil import hour_of
+from tidepool.operators.ordered import range_block, running_max_before
 
 COMMIT = ["group_id", "topic", "partition", "committed_offset", "committed_at"]
 
@@ -85,6 +86,41 @@ def resume_offsets(offsets: DataFrame, records: DataFrame, group_id: str = "tt",
     )
 
 
+def first_hour_in_force(commits: DataFrame, grid: DataFrame, last_hour) -> DataFrame:
+    """The first grid hour at which each commit is in force, per partition.
+
+    A commit ``(offset o, made at t)`` is in force from the first hour ``h``
+    whose end is after ``t`` and with ``produced(h) >= o``.  Both conditions
+    only become true as ``h`` grows, so the hour is the later of the hour
+    holding ``t`` and the first hour with ``produced >= o``.  The second is
+    found without pairing commits with hours: grid rows and commits are put
+    in one order per partition (descending value, a grid row before a commit
+    of equal value) and each commit takes the smallest hour among the rows
+    before it -- one blocked ordered scan, linear in commits plus hours.
+    """
+    g = grid.select(
+        "partition", F.col("produced").alias("_v"), F.lit(0).alias("_kind"),
+        F.unix_micros("hour_start").alias("_h"),
+    )
+    c = commits.select(
+        "partition", F.col("committed_offset").alias("_v"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_h"), "committed_offset", "committed_at",
+    )
+    # "_neg_h" is NULL on commit rows so only grid hours enter the maximum;
+    # "_ord_h" is its non-null form for ordering.
+    u = g.unionByName(c, allowMissingColumns=True).withColumns({
+        "_neg_v": -F.col("_v"), "_neg_h": -F.col("_h"), "_ord_h": -F.coalesce(F.col("_h"), F.lit(0)),
+    })
+    block = range_block(u, F.col("_neg_v"))
+    u = running_max_before(u, "partition", ["_neg_v", "_kind", "_ord_h"], block, "_neg_h", out="_best")
+    found = u.where((F.col("_kind") == 1) & F.col("_best").isNotNull())
+    by_count = F.timestamp_micros(-F.col("_best"))
+    start = F.greatest(hour_of(F.col("committed_at")), by_count)
+    return found.select("partition", "committed_offset", "committed_at", start.alias("hour_start")).where(
+        F.col("hour_start") <= F.lit(last_hour)
+    )
+
+
 def lag_by_hour(offsets: DataFrame, records: DataFrame, group_id: str = "tt", topic: str = "kafka_cdc") -> DataFrame:
     """Per partition and hour: records produced before the hour's end, the commit in force, the lag.
 
@@ -107,19 +143,13 @@ def lag_by_hour(offsets: DataFrame, records: DataFrame, group_id: str = "tt", to
     produced = recs.groupBy("partition", "hour_start").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy("partition").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     g = grid.join(produced, ["partition", "hour_start"], "left").fillna(0, ["_n"])
-    g = g.withColumn("produced", F.sum("_n").over(upto)).withColumn(
-        "_hour_end", F.col("hour_start") + F.expr("interval 1 hour")
-    ).drop("_n")
+    g = g.withColumn("produced", F.sum("_n").over(upto)).drop("_n")
 
     c = distinct_commits(offsets).where(
         (F.col("group_id") == group_id) & (F.col("topic") == topic) & (F.col("committed_offset") >= 0)
+        & F.col("committed_at").isNotNull()
     ).select("partition", "committed_offset", "committed_at").distinct()
-    gj = g.select(F.col("partition").alias("_p"), "hour_start", "_hour_end", "produced")
-    j = c.join(
-        gj,
-        (c["partition"] == gj["_p"]) & (gj["_hour_end"] > c["committed_at"]) & (gj["produced"] >= c["committed_offset"]),
-    )
-    effective = j.groupBy("partition", "committed_offset", "committed_at").agg(F.min("hour_start").alias("hour_start"))
+    effective = first_hour_in_force(c, g, span["hi"])
     per_hour = effective.groupBy("partition", "hour_start").agg(F.max("committed_offset").alias("_c"))
     g = g.join(per_hour, ["partition", "hour_start"], "left")
     committed = F.coalesce(F.max("_c").over(upto), F.lit(0)).cast("bigint")
