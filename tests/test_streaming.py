@@ -17,7 +17,7 @@ from tidepool.streaming import archive as sa
 from tidepool.streaming import events as se
 from tidepool.streaming.relay import run_relay
 from tidepool.streaming.sinks import batch_table, read_archive, read_batch_table, run_until_done
-from tidepool.streaming.stateful import running_sum_stream
+from tidepool.streaming.stateful import running_sum_by_batch, running_sum_stream
 
 T0 = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
 # Made-up three-file stream: (seq, name, v, second after T0); the third file holds a late row.
@@ -65,6 +65,46 @@ def test_three_file_stream_state_late_rows_and_restart(spark):
     assert rows == Counter({(0, "ASD", 2): 1, (0, "Wilma", 1): 1, (3, "Wilma", 1): 1, (60, "ASD", 1): 1})
 
 
+def _walk(files, peers):
+    """Running sums by a plain walk over the rows in file order, then seq order within a file."""
+    total, seen, out = {}, {}, {}
+    for rows in files:
+        rows = sorted(rows, key=lambda r: r[0])
+        for i, (seq, name, v, _) in enumerate(rows):
+            total[name] = total.get(name, 0) + (v or 0)
+            seen[name] = seen.get(name, 0) + (v is not None)
+            out[(seq, name, i)] = (total[name], seen[name])
+        if peers:
+            last = {}
+            for i, (seq, name, _, _) in enumerate(rows):
+                last[(seq, name)] = out[(seq, name, i)]
+            for i, (seq, name, _, _) in enumerate(rows):
+                out[(seq, name, i)] = last[(seq, name)]
+    return Counter((seq, name, t if n else None) for (seq, name, _), (t, n) in out.items())
+
+
+# Made-up rows with a null key, null values, a key whose first values are null, and repeated seqs (peers).
+ODD_FILES = [
+    [(1, None, 5, 0), (2, "a", None, 0), (2, "a", 4, 0), (3, "b", None, 0), (4, None, None, 0)],
+    [(5, "b", None, 0), (6, "a", 2, 0), (6, "a", 3, 0), (7, None, 1, 0)],
+    [(8, "b", 7, 0), (9, "c", None, 0), (10, "a", None, 0)],
+]
+
+
+@pytest.mark.parametrize("peers", [False, True])
+def test_running_sum_by_batch_matches_walk_and_restarts(spark, peers):
+    src = fresh_folder(spark, "src")
+    out, state, chk = fresh_folder(spark, "out"), fresh_folder(spark, "state"), fresh_folder(spark, "chk")
+    # Without peers, equal seqs have no defined order: give every row its own seq.
+    files = ODD_FILES if peers else [[(10 * s + i, n, v, t) for i, (s, n, v, t) in enumerate(f)] for f in ODD_FILES]
+    write_files(spark, src, files)
+    for _ in range(2):
+        running_sum_by_batch(read_slices(spark, src, SCHEMA), "name", "v", "seq", ["seq", "name"], out, state, chk,
+                             peers=peers)
+    got = Counter((r.seq, r.name, r.running_sum) for r in read_batch_table(spark, out).collect())
+    assert got == _walk(files, peers)
+
+
 def test_replay_keeps_every_row(spark, sf001):
     folder = fresh_folder(spark, "replay")
     n = write_slices(ev.events(spark, sf001), "event_id", folder, "events", 5)

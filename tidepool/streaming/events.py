@@ -16,7 +16,7 @@ from tidepool.runtime import fresh_folder
 from tidepool.sources.replay import read_slices, write_slices
 from tidepool.sources.tables import EVENTS, stream_table
 from tidepool.streaming.sinks import batch_table, read_batch_table, run_until_done
-from tidepool.streaming.stateful import running_sum_stream
+from tidepool.streaming.stateful import running_sum_by_batch, running_sum_stream
 
 RUNNING_SCHEMA = "event_id long, event_type string, running_sum long"
 RUNNING_COLS = ["event_id", "event_type", "running_sum"]
@@ -29,16 +29,17 @@ def replay_events(spark: SparkSession, folder: str, n_batches: int) -> str:
     return target
 
 
-def running_sums(stream: DataFrame) -> DataFrame:
-    return running_sum_stream(ten_x(stream), "event_type", "x", "event_id", RUNNING_SCHEMA, RUNNING_COLS, peers=True)
+def running_sums(stream: DataFrame, out: str, state: str, checkpoint: str):
+    """Running sum of ten times user_id per type, in event_id order, carried across micro-batches."""
+    return running_sum_by_batch(ten_x(stream), "event_type", "x", "event_id", RUNNING_COLS[:2], out, state, checkpoint)
 
 
 def events_running_sum_stream(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """Running sums over the events replayed in ``n_batches`` micro-batches; a restart adds nothing."""
     replay = replay_events(spark, folder, n_batches)
-    out, chk = fresh_folder(spark, "running-out"), fresh_folder(spark, "running-chk")
+    out, state, chk = (fresh_folder(spark, n) for n in ("running-out", "running-state", "running-chk"))
     for _ in range(2):
-        batch_table(running_sums(read_slices(spark, replay, EVENTS)), out, chk)
+        running_sums(read_slices(spark, replay, EVENTS), out, state, chk)
     return read_batch_table(spark, out).select(*RUNNING_COLS)
 
 
