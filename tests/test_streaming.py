@@ -11,7 +11,7 @@ from tidepool.operators.windows import tumbling_count
 from tidepool.plans import events as ev
 from tidepool.runtime import fresh_folder
 from tidepool.sources.kafka import topic_from_files
-from tidepool.sources.replay import read_slices, write_slices
+from tidepool.sources.replay import read_slices, replay_slices, write_slices
 from tidepool.sources.tables import EVENTS, KAFKA_RECORD
 from tidepool.streaming import archive as sa
 from tidepool.streaming import events as se
@@ -43,19 +43,20 @@ def test_running_sum_stream_equals_batch(spark, sf001, n_batches):
 def test_three_file_stream_state_late_rows_and_restart(spark):
     src, out, chk = fresh_folder(spark, "src"), fresh_folder(spark, "out"), fresh_folder(spark, "chk")
     write_files(spark, src, FILES)
-    stream = read_slices(spark, src, SCHEMA)
+    stream = read_slices(spark, src, SCHEMA, files_per_batch=1)
     sums = running_sum_stream(stream, "name", "v", "seq", "seq long, name string, running_sum long",
                               ["seq", "name", "running_sum"], peers=False)
     batch_table(sums, out, chk)
     got = {r.seq: r.running_sum for r in read_batch_table(spark, out).collect()}
     assert got == {1: 350, 2: 350, 3: 1050, 4: 370, 5: 1051, 6: 1052, 7: 371}
-    batch_table(running_sum_stream(read_slices(spark, src, SCHEMA), "name", "v", "seq",
+    batch_table(running_sum_stream(read_slices(spark, src, SCHEMA, files_per_batch=1), "name", "v", "seq",
                                    "seq long, name string, running_sum long", ["seq", "name", "running_sum"],
                                    peers=False), out, chk)
     assert read_batch_table(spark, out).count() == 7
 
     wout, wchk = fresh_folder(spark, "wout"), fresh_folder(spark, "wchk")
-    counts = tumbling_count(read_slices(spark, src, SCHEMA), "ts", "3 seconds", "name", delay="0 seconds")
+    counts = tumbling_count(read_slices(spark, src, SCHEMA, files_per_batch=1), "ts", "3 seconds", "name",
+                            delay="0 seconds")
     run_until_done(counts.writeStream.format("parquet").option("path", wout).option("checkpointLocation", wchk)
                    .outputMode("append"))
     rows = Counter(
@@ -99,8 +100,8 @@ def test_running_sum_by_batch_matches_walk_and_restarts(spark, peers):
     files = ODD_FILES if peers else [[(10 * s + i, n, v, t) for i, (s, n, v, t) in enumerate(f)] for f in ODD_FILES]
     write_files(spark, src, files)
     for _ in range(2):
-        running_sum_by_batch(read_slices(spark, src, SCHEMA), "name", "v", "seq", ["seq", "name"], out, state, chk,
-                             peers=peers)
+        running_sum_by_batch(read_slices(spark, src, SCHEMA, files_per_batch=1), "name", "v", "seq", ["seq", "name"],
+                             out, state, chk, peers=peers)
     got = Counter((r.seq, r.name, r.running_sum) for r in read_batch_table(spark, out).collect())
     assert got == _walk(files, peers)
 
@@ -162,9 +163,9 @@ def test_incremental_current_state_equals_batch(spark, sf001):
 
     recs = cdc.records(spark, sf001)
     src, state, chk = fresh_folder(spark, "topic"), fresh_folder(spark, "state"), fresh_folder(spark, "state-chk")
-    n = write_slices(recs, "offset", src, "cdc_records", 3)
-    merge_current_state(read_slices(spark, src, KAFKA_RECORD), state, chk)
-    merge_current_state(read_slices(spark, src, KAFKA_RECORD), state, chk)
+    run = lambda: merge_current_state(read_slices(spark, src, KAFKA_RECORD), state, chk)
+    n = replay_slices(recs, "offset", src, "cdc_records", 3, run)
+    run()
     got = read_current_state(spark, state, n - 1)
     want = cdc.cdc_current_state(spark, sf001)
     key = lambda r: (r.table_name, r.id, r.last_op, r.last_ts_ms, r.row_json)

@@ -1,13 +1,16 @@
 """Replay a table as an ordered file stream, e.g. to backfill or rehearse a streaming job.
 
-The rows are written as Parquet files in slices of an order column, one Spark
-write per slice, so files of earlier slices always carry earlier modification
-times.  Read back with ``maxFilesPerTrigger=1`` each slice becomes one
-micro-batch and the batches arrive in order.  Rows are copied unchanged.
+The rows are written as Parquet in slices of an order column, one Spark write
+per slice, each in parallel over all tasks (many files per slice).
+``replay_slices`` runs the streaming job (``availableNow``) after each slice
+lands, so every slice becomes exactly one micro-batch and batches arrive in
+order, whatever the number of files.  Rows are copied unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +25,29 @@ def slice_bounds(df: DataFrame, order: str, n_slices: int) -> list[tuple[int, in
     return [(lo + i * width, min(lo + (i + 1) * width, hi + 1)) for i in range(n_slices) if lo + i * width <= hi]
 
 
-def write_slices(df: DataFrame, order: str, folder: str, name: str, n_slices: int) -> int:
-    """Write ``df`` into ``folder`` as one file per slice of ``order``; returns the slice count."""
+def replay_slices(df: DataFrame, order: str, folder: str, name: str, n_slices: int,
+                  after_each: Callable[[], object] | None = None) -> int:
+    """Write ``df`` into ``folder`` slice by slice of ``order``, calling ``after_each`` after every slice.
+
+    Each slice goes to its own ``name-NNNNNN.parquet`` folder.  Returns the
+    slice count.
+    """
     bounds = slice_bounds(df, order, n_slices)
     for i, (lo, hi) in enumerate(bounds):
-        part = df.where((F.col(order) >= lo) & (F.col(order) < hi))
-        part.coalesce(1).write.mode("append").parquet(f"{folder}/{name}-{i:06d}.parquet")
+        df.where((F.col(order) >= lo) & (F.col(order) < hi)).write.parquet(f"{folder}/{name}-{i:06d}.parquet")
+        if after_each is not None:
+            after_each()
     return len(bounds)
 
 
-def read_slices(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Stream the slices written by ``write_slices``, one slice per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(folder)
-    )
+def write_slices(df: DataFrame, order: str, folder: str, name: str, n_slices: int) -> int:
+    """Write all slices of ``df`` into ``folder`` without running anything between them."""
+    return replay_slices(df, order, folder, name, n_slices)
+
+
+def read_slices(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files under ``folder``: all new files per run, or ``files_per_batch`` per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.windows import tumbling_count
 from tidepool.plans.events import WINDOW, events, ten_x, with_event_time
 from tidepool.runtime import fresh_folder
-from tidepool.sources.replay import read_slices, write_slices
+from tidepool.sources.replay import read_slices, replay_slices
 from tidepool.sources.tables import EVENTS, stream_table
 from tidepool.streaming.sinks import batch_table, read_batch_table, run_until_done
 from tidepool.streaming.stateful import running_sum_by_batch, running_sum_stream
@@ -22,11 +22,12 @@ RUNNING_SCHEMA = "event_id long, event_type string, running_sum long"
 RUNNING_COLS = ["event_id", "event_type", "running_sum"]
 
 
-def replay_events(spark: SparkSession, folder: str, n_batches: int) -> str:
-    """Write the events table as ``n_batches`` ordered slices of event_id; returns the replay folder."""
+def replay_events(spark: SparkSession, folder: str, n_batches: int, run) -> None:
+    """Replay the events table in ``n_batches`` ordered slices of event_id, calling ``run(replay_folder)``
+    after each slice (one micro-batch each) and once more with nothing new, as a restart."""
     target = fresh_folder(spark, "events-replay")
-    write_slices(events(spark, folder), "event_id", target, "events", n_batches)
-    return target
+    replay_slices(events(spark, folder), "event_id", target, "events", n_batches, lambda: run(target))
+    run(target)
 
 
 def running_sums(stream: DataFrame, out: str, state: str, checkpoint: str):
@@ -36,10 +37,8 @@ def running_sums(stream: DataFrame, out: str, state: str, checkpoint: str):
 
 def events_running_sum_stream(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """Running sums over the events replayed in ``n_batches`` micro-batches; a restart adds nothing."""
-    replay = replay_events(spark, folder, n_batches)
     out, state, chk = (fresh_folder(spark, n) for n in ("running-out", "running-state", "running-chk"))
-    for _ in range(2):
-        running_sums(read_slices(spark, replay, EVENTS), out, state, chk)
+    replay_events(spark, folder, n_batches, lambda src: running_sums(read_slices(spark, src, EVENTS), out, state, chk))
     return read_batch_table(spark, out).select(*RUNNING_COLS)
 
 
@@ -51,9 +50,9 @@ def totals_stream(stream: DataFrame) -> DataFrame:
 
 def events_total_by_type_stream(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """Update-mode totals per type; the latest emitted row of each type after the last batch."""
-    replay = replay_events(spark, folder, n_batches)
     out, chk = fresh_folder(spark, "totals-out"), fresh_folder(spark, "totals-chk")
-    batch_table(totals_stream(read_slices(spark, replay, EVENTS)), out, chk, output_mode="update")
+    replay_events(spark, folder, n_batches, lambda src: batch_table(
+        totals_stream(read_slices(spark, src, EVENTS)), out, chk, output_mode="update"))
     emitted = read_batch_table(spark, out)
     latest = Window.partitionBy("event_type").orderBy(F.col("batch_id").desc())
     return emitted.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("event_type", "total", "n")
@@ -73,13 +72,15 @@ def events_tumbling_append(spark: SparkSession, folder: str, delay: str = "3 sec
 
 def keyed_state_expiry(spark: SparkSession, folder: str, expire_after_seconds: int = 60, n_batches: int = 4) -> DataFrame:
     """Running sum of ten times user_id per type that restarts from zero after an idle gap in event time."""
-    replay = replay_events(spark, folder, n_batches)
-    stream = with_event_time(read_slices(spark, replay, EVENTS)).where(F.col("ts").isNotNull())
-    stream = ten_x(stream).withColumn("event_ms", F.unix_millis("event_time")).withWatermark("event_time", "0 seconds")
-    sums = running_sum_stream(
-        stream, "event_type", "x", "event_id", RUNNING_SCHEMA, RUNNING_COLS, peers=True,
-        expire_after_ms=expire_after_seconds * 1000, event_time="event_ms",
-    )
+    def sums(src: str) -> DataFrame:
+        stream = with_event_time(read_slices(spark, src, EVENTS)).where(F.col("ts").isNotNull())
+        stream = ten_x(stream).withColumn("event_ms", F.unix_millis("event_time")).withWatermark(
+            "event_time", "0 seconds")
+        return running_sum_stream(
+            stream, "event_type", "x", "event_id", RUNNING_SCHEMA, RUNNING_COLS, peers=True,
+            expire_after_ms=expire_after_seconds * 1000, event_time="event_ms",
+        )
+
     out, chk = fresh_folder(spark, "expiry-out"), fresh_folder(spark, "expiry-chk")
-    batch_table(sums, out, chk)
+    replay_events(spark, folder, n_batches, lambda src: batch_table(sums(src), out, chk))
     return read_batch_table(spark, out).select(*RUNNING_COLS)
