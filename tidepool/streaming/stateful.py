@@ -144,9 +144,10 @@ def running_sum_stream(
             state.remove()
             return
         total, n, last_ms = state.get if state.exists else (0, 0, None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
-        if len(pdf) == 0:
+        frames = [b for b in batches if len(b)]
+        if not frames:
             return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
         if expire_after_ms is not None and event_time is not None:
             t = pdf[event_time].astype("int64")
             prev = t.shift(1)
