@@ -9,11 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, line_dedup, packing, quality, simhash
+from tidepool.llm import (
+    decontaminate,
+    extraction,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    topk,
+    toxicity,
+)
 from tidepool.llm.labels import is_held_out, labelled_sample
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+SHARDS = 24
+NEAREST = 20
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +62,46 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 24 shards whose row counts differ by at most one."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    return sharding.assign(rows, ["doc_id"], SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from documents with a known language that are not held out."""
+    documents = _table(spark, folder, "documents")
+    known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
+    found = language.identify(F.col("text"), *language.fit(known))
+    return documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled documents that are not held out."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity.fit(documents, labelled_sample(documents, _table(spark, folder, "labels"), "toxic"))
+    return documents.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), *model).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.main_text(_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, after scaling components to integers."""
+    rows = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: x.cast("double")).alias("x"))
+    whole = rows.where(F.col("id").isNotNull() & F.col("x").isNotNull() & F.forall(
+        "x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    vectors = whole.select("id", F.transform("x", lambda x: F.floor(x * 64)).alias("vector"))
+    return topk.top_k(vectors, vectors.where(F.col("id") % 20 == 0), NEAREST)
