@@ -111,40 +111,41 @@ def document_at(place: Column) -> Column:
     return F.nullif(F.floor((place - F.pmod(place, whole)) / whole).cast("long"), F.lit(2**63 - 1))
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``line_hash, near_place``: the first place of the earliest line within ``max_edits`` edits that comes before.
-
-    ``lines`` holds each distinct line once: ``line_hash, line, place``.
-    """
-    long_enough = lines.withColumn("length", F.length("line")).where(F.col("length") >= min_length)
-    line, length = F.col("line"), F.col("length")
-    index = long_enough.select("line_hash", F.explode(segment_keys(line, length, max_edits)).alias("key"), "length")
-    probe = long_enough.select(
-        F.col("line_hash").alias("other_hash"), F.explode(probe_keys(line, length, max_edits)).alias("key"),
-        F.col("length").alias("other_length"))
-    pairs = probe.join(index, "key").where(
-        "other_length > length or (other_length = length and other_hash > line_hash)"
-    ).select("line_hash", "other_hash").distinct()
-    both = pairs.join(lines, "line_hash").join(
-        lines.select(F.col("line_hash").alias("other_hash"), F.col("line").alias("other"),
-                     F.col("place").alias("other_place")), "other_hash")
-    close = both.where(share_blocks(F.col("line"), F.col("other"), max_edits)).where(
-        within_edits(F.col("line"), F.col("other"), max_edits))
+def candidate_pairs(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """``a, b``: hashes of different lines that share a segment and may be at most ``max_edits`` edits apart."""
+    line, length = F.col("line"), F.length("line")
+    distinct = text_lines(documents).where(length >= min_length).select("line").distinct()
+    index = distinct.select(F.xxhash64("line").alias("a"), F.explode(segment_keys(line, length, max_edits)).alias("key"))
+    probe = distinct.select(F.xxhash64("line").alias("b"), F.explode(probe_keys(line, length, max_edits)).alias("key"))
+    pairs = probe.join(index, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return cut_lineage(pairs.distinct(), "line-pairs")
+
+
+def near_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``line_hash, near_place``: the first place of the earliest line within ``max_edits`` edits that comes before."""
+    pairs = candidate_pairs(documents, max_edits, min_length)
+    wanted = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
+    # Few lines are candidates: only their texts are fetched, by another pass over the documents.
+    lines = cut_lineage(
+        text_lines(documents).withColumn("line_hash", F.xxhash64("line")).join(cut_lineage(wanted, "line-hashes"), "line_hash")
+        .groupBy("line_hash", "line").agg(F.min("place").alias("place")), "line-texts")
+    left, right = (lines.select(F.col("line_hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("place").alias(f"place_{x}"))
+                   for x in "ab")
+    close = pairs.join(left, "a").join(right, "b").where(share_blocks(F.col("line_a"), F.col("line_b"), max_edits)).where(
+        within_edits(F.col("line_a"), F.col("line_b"), max_edits))
     return close.select(
-        F.when(F.col("place") > F.col("other_place"), F.col("line_hash")).otherwise(F.col("other_hash")).alias("line_hash"),
-        F.least("place", "other_place").alias("near_place"),
+        F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("line_hash"),
+        F.least("place_a", "place_b").alias("near_place"),
     ).groupBy("line_hash").agg(F.min("near_place").alias("near_place"))
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id, text_hash, line_no, first_doc_id`` of every line that repeats an earlier one."""
-    distinct = cut_lineage(
-        text_lines(documents).groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n"))
-        .withColumn("line_hash", F.xxhash64("line")), "lines")
-    near = near_lines(distinct, max_edits)
-    origins = distinct.select("line_hash", F.col("place").alias("first_place"), "n").join(near, "line_hash", "left").where(
-        "n > 1 or near_place is not null")
     lines = text_lines(documents).select("doc_id", "text_hash", "line_no", "place", F.xxhash64("line").alias("line_hash"))
+    firsts = lines.groupBy("line_hash").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
+    near = cut_lineage(near_lines(documents, max_edits), "near-lines")
+    origins = cut_lineage(
+        firsts.join(near, "line_hash", "left").where("n > 1 or near_place is not null"), "line-origins")
     return lines.join(origins, "line_hash").where("place > first_place or near_place < first_place").select(
         "doc_id", "text_hash", "line_no", document_at(F.least("first_place", "near_place")).alias("first_doc_id"))
 
