@@ -9,8 +9,8 @@ Near lines are found without comparing pairs: a line cut into ``max_edits + 1``
 segments keeps at least one of them whole under ``max_edits`` edits.  Segments are
 indexed with the line length and their number; each line looks up the few of its own
 substrings that can equal a segment of a line as long or slightly shorter.  Candidates
-are verified with a bit-parallel edit distance limited to the band of
-``2 * max_edits + 1`` diagonals.
+are verified in two steps: all letter counts at once, as bits of one number, then the
+edit distance limited to a band of diagonals.
 
 Documents that share an id and a text are treated as one and come out alike; null ids
 sort last.  A null text has no lines and stays null.
@@ -54,46 +54,6 @@ def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether texts ``a`` and ``b`` are at most ``max_edits`` character edits apart.
-
-    After each character of ``b``, bit ``o`` of the number kept for ``d`` edits says
-    that the prefix of ``a`` longer by ``o - max_edits`` characters is at most ``d``
-    edits away; one step updates all diagonals of the band with a few bit operations.
-    """
-    band = (1 << (2 * max_edits + 1)) - 1
-    start = F.array(*(F.lit(((1 << (d + 1)) - 1) << max_edits & band) for d in range(max_edits + 1)))
-
-    def step(x: Column, y: Column, state: Column, at: Column) -> Column:
-        char = F.get(y, at)
-        same = sum((F.when(F.get(x, F.greatest(at + o - max_edits, F.lit(-1))) == char, 1 << o).otherwise(0)
-                    for o in range(2 * max_edits + 1)), F.lit(0))
-        new = [F.get(state, F.lit(0)).bitwiseAND(same)]
-        for d in range(1, max_edits + 1):
-            less = F.get(state, F.lit(d - 1))
-            new.append(F.get(state, F.lit(d)).bitwiseAND(same).bitwiseOR(less).bitwiseOR(F.shiftright(less, 1))
-                       .bitwiseOR(F.shiftleft(new[-1], 1).bitwiseAND(band)))
-        return F.array(*new)
-
-    gap = F.length(a) - F.length(b)
-    places = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    # A one-element transform names the characters, so that they are split once and not at every step.
-    texts = F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y")))
-    last = F.transform(texts, lambda t: F.aggregate(
-        places, start, lambda state, at: step(t["x"], t["y"], state, at)))
-    reached = F.get(F.get(last, F.lit(0)), F.lit(max_edits))
-    return (F.abs(gap) <= max_edits) & F.get(
-        F.array(*(reached.bitwiseAND(1 << o) != 0 for o in range(2 * max_edits + 1))), gap + max_edits)
-
-
-def share_blocks(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether ``b`` holds all but ``max_edits`` of many short blocks of ``a``: a cheap test that near lines always pass."""
-    blocks = 4 * (max_edits + 1)
-    held = sum((F.contains(b, F.substring(a, start + 1, size)).cast("int")
-                for start, size in segment_starts(F.length(a), blocks)), F.lit(0))
-    return held >= blocks - max_edits
-
-
 def text_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line_no, line, place`` of every line that is not blank; ``place`` orders all lines."""
     lines = documents.select(
@@ -111,28 +71,51 @@ def document_at(place: Column) -> Column:
     return F.nullif(F.floor((place - F.pmod(place, whole)) / whole).cast("long"), F.lit(2**63 - 1))
 
 
-def candidate_pairs(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """``a, b``: hashes of different lines that share a segment and may be at most ``max_edits`` edits apart."""
+def letter_parity(line: Column) -> Column:
+    """For each of 64 classes of characters, one bit: whether the line holds an odd number of them.
+
+    An edit changes the count of two classes at most, so it flips at most two bits.
+    """
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, char: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)))
+
+
+def lines_with_partner(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """``line_hash`` of every line that shares a segment with a different line; each line counts once, whatever its partners."""
     line, length = F.col("line"), F.length("line")
     distinct = text_lines(documents).where(length >= min_length).select("line").distinct()
     index = distinct.select(F.xxhash64("line").alias("a"), F.explode(segment_keys(line, length, max_edits)).alias("key"))
     probe = distinct.select(F.xxhash64("line").alias("b"), F.explode(probe_keys(line, length, max_edits)).alias("key"))
-    pairs = probe.join(index, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return cut_lineage(pairs.distinct(), "line-pairs")
+    shared = (index["key"] == probe["key"]) & (index["a"] != probe["b"])
+    return index.join(probe, shared, "left_semi").select(F.col("a").alias("line_hash")).union(
+        probe.join(index, shared, "left_semi").select("b")).distinct()
+
+
+def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``a, b``: hashes of different ``lines (line_hash, line)`` that share a segment and nearly all letter counts."""
+    line, length = F.col("line"), F.length("line")
+    known = cut_lineage(lines.select(
+        F.col("line_hash").alias("hash"), letter_parity(line).alias("parity"),
+        segment_keys(line, length, max_edits).alias("index"), probe_keys(line, length, max_edits).alias("probe")), "line-keys")
+    index = known.select(F.col("hash").alias("x"), F.col("parity").alias("parity_x"), F.explode("index").alias("key"))
+    probe = known.select(F.col("hash").alias("y"), F.col("parity").alias("parity_y"), F.explode("probe").alias("key"))
+    # Near copies of a long text share segments by the thousand; the letter counts tell most of them apart inside the join.
+    alike = F.bit_count(F.col("parity_x").bitwiseXOR(F.col("parity_y"))) <= 2 * max_edits
+    pairs = probe.join(index, (probe["key"] == index["key"]) & (F.col("x") != F.col("y")) & alike)
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
     """``line_hash, near_place``: the first place of the earliest line within ``max_edits`` edits that comes before."""
-    pairs = candidate_pairs(documents, max_edits, min_length)
-    wanted = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
-    # Few lines are candidates: only their texts are fetched, by another pass over the documents.
+    wanted = cut_lineage(lines_with_partner(documents, max_edits, min_length), "line-hashes")
+    # Few lines have a partner: only their texts are fetched, by another pass over the documents.
     lines = cut_lineage(
-        text_lines(documents).withColumn("line_hash", F.xxhash64("line")).join(cut_lineage(wanted, "line-hashes"), "line_hash")
+        text_lines(documents).withColumn("line_hash", F.xxhash64("line")).join(wanted.hint("merge"), "line_hash")
         .groupBy("line_hash", "line").agg(F.min("place").alias("place")), "line-texts")
     left, right = (lines.select(F.col("line_hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("place").alias(f"place_{x}"))
                    for x in "ab")
-    close = pairs.join(left, "a").join(right, "b").where(share_blocks(F.col("line_a"), F.col("line_b"), max_edits)).where(
-        within_edits(F.col("line_a"), F.col("line_b"), max_edits))
+    pairs = cut_lineage(candidate_pairs(lines, max_edits), "line-pairs")
+    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
     return close.select(
         F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("line_hash"),
         F.least("place_a", "place_b").alias("near_place"),
