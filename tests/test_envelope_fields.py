@@ -205,13 +205,11 @@ def typed_user(after):
         if isinstance(x, bool) or x is None:
             return None
         if isinstance(x, (int, decimal.Decimal)):
-            s = str(x)
+            s = format(decimal.Decimal(x), "f")
         elif isinstance(x, str) and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", x):
             s = x
         else:
             return None
-        if "e" in s.lower():
-            return None
         whole, _, frac = s.lstrip("+-").partition(".")
         if len(frac.rstrip("0")) > 9 or len(whole.lstrip("0") or "0") > 29:
             return None

@@ -60,7 +60,7 @@ def test_running_sum_hot_key_matches_single_window(spark):
 
     rows = [(i // 2 if i % 7 == 0 else i, "hot" if i % 10 else f"k{i % 3}", None if i % 13 == 0 else i) for i in range(3000)]
     df = spark.createDataFrame(rows, "o bigint, k string, v bigint")
-    got = running_sum(df, "k", "v", "o", integer_block(df, "o", target_blocks=37, rows_per_block=1))
+    got = running_sum(df, "k", "v", "o", integer_block(df, "o", rows_per_block=1))
     w = Window.partitionBy("k").orderBy("o")
     want = df.withColumn("running_sum", F.sum("v").over(w))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))

@@ -36,7 +36,7 @@ def test_row_history(spark, events):
                 continue
             version += 1
             nxt = evs[j + 1].ts_ms if j + 1 < len(evs) else None
-            want[(t, i, version, e.op, e.ts_ms, nxt, j + 1 == len(evs))] += 1
+            want[(t, i, version, e.op, e.ts_ms, nxt, nxt is None)] += 1
     got = Counter(
         (r.table_name, r.id, r.version, r.op, r.valid_from_ms, r.valid_to_ms, r.is_current)
         for r in cdc.cdc_row_history(spark, folder).collect()

@@ -40,8 +40,11 @@ def decode_utf8(value: Column | str) -> Column:
 
 
 def parse_envelope(text: Column | str) -> Column:
-    """Text to ``MAP<STRING,VARIANT>``; NULL unless the text starts with one JSON object."""
-    return F.from_json(_c(text), ENVELOPE_TYPE)
+    """Text to ``MAP<STRING,VARIANT>``; NULL unless the text starts with one JSON object.
+
+    Single-quoted names and bare ``NaN`` or ``Infinity`` are not JSON.
+    """
+    return F.from_json(_c(text), ENVELOPE_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def member(env: Column | str, name: str) -> Column:

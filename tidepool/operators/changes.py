@@ -39,15 +39,15 @@ def decoded(df: DataFrame) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch frame over all cores before CPU-heavy work when it arrives in fewer splits.
+    """Spread a batch frame over all cores before CPU-heavy work when most of them would stay idle.
 
-    Large inputs already have many more splits than cores and pass through
-    unchanged; a streaming frame is left to its source's partitioning.
+    Parsing costs far more than moving the values once, but only where it at least doubles the
+    tasks at work; other inputs pass through unchanged, streaming ones too.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def parsed(df: DataFrame) -> DataFrame:
@@ -367,7 +367,7 @@ def row_history(events: DataFrame) -> DataFrame:
     return v.select(
         "table_name", "id", F.col("_version").cast("int").alias("version"), "op",
         F.col("ts_ms").alias("valid_from_ms"), F.col("_next.ts_ms").alias("valid_to_ms"),
-        F.to_json("after").alias("row_json"), F.col("_next").isNull().alias("is_current"),
+        F.to_json("after").alias("row_json"), F.col("_next.ts_ms").isNull().alias("is_current"),
     )
 
 
@@ -386,14 +386,16 @@ def invalid_transitions(events: DataFrame) -> DataFrame:
 
 
 def _same_json(x: Column, y: Column) -> Column:
+    """Whether two JSON values are equal, numbers by value.
+
+    Exact numbers are written without trailing zeros, so equal ones have equal texts; a number
+    with an exponent is a double and is compared as one.
+    """
     kx, ky = E.variant_kind(x), E.variant_kind(y)
     is_num = lambda k: k.startswith("DECIMAL") | k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
-    dx, dy = F.try_variant_get(x, "$", "decimal(38,9)"), F.try_variant_get(y, "$", "decimal(38,9)")
-    both_num = is_num(kx) & is_num(ky)
-    num_eq = F.when(dx.isNotNull() & dy.isNotNull(), dx == dy).otherwise(
-        F.try_variant_get(x, "$", "double") == F.try_variant_get(y, "$", "double")
-    )
-    return F.when(both_num, num_eq).otherwise(F.to_json(x) == F.to_json(y))
+    with_double = is_num(kx) & is_num(ky) & ((kx == "DOUBLE") | (ky == "DOUBLE"))
+    as_double = F.try_variant_get(x, "$", "double") == F.try_variant_get(y, "$", "double")
+    return F.when(with_double, as_double).otherwise(F.to_json(x) == F.to_json(y))
 
 
 def update_changed_fields(df: DataFrame) -> DataFrame:
@@ -463,7 +465,10 @@ def _decimal_38_9(v: Column) -> Column:
     frac = F.regexp_extract(text, r"\.([0-9]*?)0*$", 1)
     whole = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1), r"^0+(?=.)", "")
     fits = shaped & (F.length(frac) <= 9) & (F.length(whole) <= 29)
-    return F.when(fits, text.try_cast("decimal(38,9)"))
+    # A number with an exponent is a double; it counts when nine decimals hold its whole value.
+    double = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double"))
+    whole_value = double.cast("string").try_cast("decimal(38,9)")
+    return F.when(fits, text.try_cast("decimal(38,9)")).when(whole_value.cast("double") == double, whole_value)
 
 
 def user_rows(state: DataFrame) -> DataFrame:

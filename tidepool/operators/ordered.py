@@ -32,41 +32,49 @@ def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-# Largest number of blocks per key, and the rows a block should hold at least.
-TARGET_BLOCKS = 1 << 16
+# Rows a block should hold.
 ROWS_PER_BLOCK = 1_000_000
+# Cuts that follow the distribution of the order column; ranges between them are split evenly.
+QUANTILES = 64
 
 
-def range_block(df: DataFrame, value: Column, target_blocks: int | None = None,
-                rows_per_block: int | None = None) -> Column:
-    """Block expression over a numeric order value: equal-width ranges, NULL values in block -1.
+def range_block(df: DataFrame, value: Column, rows_per_block: int | None = None) -> Column:
+    """Block expression over an integer order value: ranges of about equal row counts, NULL values in block -1.
 
-    Range and row count come from one small aggregate (a single row).  The
-    block count grows with the data, about one block per ``rows_per_block``
-    rows up to ``target_blocks``: small inputs use one block, large inputs
-    split every key, the hottest included, across many tasks.
+    One small aggregate (a single row) gives count, range and quantiles, so a few values far
+    from the rest do not push all others into one block.  The number of blocks grows with the
+    data, about one per ``rows_per_block`` rows, and splits every key, the hottest included.
     """
-    target_blocks = target_blocks or TARGET_BLOCKS
-    rows_per_block = rows_per_block or ROWS_PER_BLOCK
-    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n"),
+                 F.percentile_approx(value, shares).alias("cuts")).first()
+    if row["lo"] is None:
         return F.lit(0).cast("bigint")
-    blocks = max(1, min(target_blocks, -(-n // rows_per_block)))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // blocks))
-    return F.when(value.isNull(), F.lit(-1).cast("bigint")).otherwise(
-        F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("bigint")
-    )
+    blocks = max(1, -(-row["n"] // (rows_per_block or ROWS_PER_BLOCK)))
+    ranges = min(blocks, QUANTILES)
+    cuts = {int(row["cuts"][i * QUANTILES // ranges - 1]) for i in range(1, ranges)}
+    bounds = sorted({int(row["lo"]), int(row["hi"]) + 1} | cuts)
+    inner = -(-blocks // ranges)
+
+    def block(low: int, high: int) -> Column:
+        """Block of a value in the ranges ``low`` to ``high``, found by halving."""
+        if low == high:
+            width = max(1, -(-(bounds[low + 1] - bounds[low]) // inner))
+            return F.lit(low * inner) + F.floor((value - F.lit(bounds[low])) / F.lit(width)).cast("bigint")
+        middle = (low + high + 1) // 2
+        return F.when(value < F.lit(bounds[middle]), block(low, middle - 1)).otherwise(block(middle, high))
+
+    return F.when(value.isNull(), F.lit(-1).cast("bigint")).otherwise(block(0, len(bounds) - 2).cast("bigint"))
 
 
-def integer_block(df: DataFrame, col: str, target_blocks: int | None = None, rows_per_block: int | None = None) -> Column:
+def integer_block(df: DataFrame, col: str, rows_per_block: int | None = None) -> Column:
     """Block expression for an integer order column."""
-    return range_block(df, F.col(col), target_blocks, rows_per_block)
+    return range_block(df, F.col(col), rows_per_block)
 
 
-def time_block(df: DataFrame, col: str, target_blocks: int | None = None, rows_per_block: int | None = None) -> Column:
+def time_block(df: DataFrame, col: str, rows_per_block: int | None = None) -> Column:
     """Block expression for a timestamp order column (ranges of epoch microseconds)."""
-    return range_block(df, F.unix_micros(F.col(col)), target_blocks, rows_per_block)
+    return range_block(df, F.unix_micros(F.col(col)), rows_per_block)
 
 
 def ordered_scan(

@@ -12,6 +12,8 @@ every job downstream is unchanged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.sources.tables import stream_table
@@ -24,18 +26,20 @@ def topic_source_options(
     max_offsets_per_trigger: int | None = None,
     min_offsets_per_trigger: int | None = None,
     max_trigger_delay: str | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format('kafka')`` over one topic.
 
     ``min_offsets_per_trigger`` with ``max_trigger_delay`` bounds how long a
     micro-batch waits for data, which bounds how long an output file stays
     open; ``max_offsets_per_trigger`` bounds the size of one micro-batch.
+    Offsets that the topic no longer holds are an error unless ``fail_on_data_loss`` is off.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -46,6 +50,11 @@ def topic_source_options(
     return opts
 
 
+def starting_offsets(resume: DataFrame, topic: str) -> str:
+    """The ``startingOffsets`` text for a topic from ``partition, start_offset`` rows, one per partition."""
+    return json.dumps({topic: {str(r["partition"]): r["start_offset"] for r in resume.orderBy("partition").collect()}})
+
+
 def topic_stream(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataFrame:
     """Streaming scan of a Kafka topic (needs the Spark Kafka connector)."""
     return spark.readStream.format("kafka").options(**topic_source_options(servers, topic, **kwargs)).load()

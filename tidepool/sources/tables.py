@@ -96,12 +96,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of every ``name*.parquet`` file in ``folder``.
+    """Streaming read of every ``name*.parquet`` in ``folder``, be it one file or a folder of part files.
 
-    A file source needs a directory, so the table file is selected by a glob
-    filter.  New files matching the glob are picked up in later micro-batches.
+    New files are picked up in later micro-batches.  Fails when there is nothing to read yet.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(folder, f"{name}*")
+    spark.read.schema(SCHEMAS[name]).parquet(path)  # raises an error if nothing matches; a stream would wait in silence
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)

@@ -13,7 +13,6 @@ write); the state holds one row per key, not per event.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +32,8 @@ def _latest(events: DataFrame) -> DataFrame:
 
 
 def _version(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(f"{state}/batch_id={batch_id}")
-    except AnalysisException:
-        return None
+    """State after ``batch_id``; none before the first batch, an error if a later version is missing."""
+    return spark.read.parquet(f"{state}/batch_id={batch_id}") if batch_id >= 0 else None
 
 
 def merge_current_state(source: DataFrame, state: str, checkpoint: str, trigger_interval: str | None = None):

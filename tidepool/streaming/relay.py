@@ -96,7 +96,7 @@ def run_relay(
                 F.count(F.lit(1)).alias("n"), F.count_distinct("partition", "offset").alias("n_distinct_positions")
             ).write.mode("overwrite").parquet(f"{out}/branch_counts/batch_id={batch_id}")
             if print_kept:
-                kept.select("value_text").show(truncate=False, n=2**31 - 1)
+                kept.select("value_text").foreach(lambda row: print(row.value_text))  # each executor prints its own rows
         finally:
             p.unpersist()
 
@@ -130,12 +130,11 @@ def cdc_exactly_once_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_relay_fan_out(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each branch of the relay received from the single per-batch read."""
-    out = _run(spark, folder)
-    counts = read_batch_table(spark, f"{out}/branch_counts")
-    return counts.groupBy("branch").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("n_distinct_positions").cast("bigint").alias("n_distinct_positions")
-    )
+    """Rows each branch of the relay received, and their distinct positions over all micro-batches."""
+    kept = read_batch_table(spark, f"{_run(spark, folder)}/relayed")
+    branches = F.when(F.col("out_value").isNotNull(), F.array(F.lit("printed"), F.lit("relayed"))).otherwise(F.array(F.lit("printed")))
+    return kept.select("partition", "offset", F.explode(branches).alias("branch")).groupBy("branch").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("partition", "offset").alias("n_distinct_positions"))
 
 
 def cdc_window_counts_append(spark: SparkSession, folder: str, delay: str = "3 seconds") -> DataFrame:

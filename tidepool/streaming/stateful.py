@@ -26,7 +26,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,10 +67,7 @@ def running_sum_by_batch(
         )
         prev = None
         if batch_id > 0:
-            try:
-                prev = spark.read.parquet(f"{state}/batch_id={batch_id - 1}")
-            except AnalysisException:
-                prev = None
+            prev = spark.read.parquet(f"{state}/batch_id={batch_id - 1}")  # fails if a version is missing
         if prev is not None:
             # Carry rows sort before every row of their key (_c = 0, block -2) and hold
             # the key's total so far, NULL while it has seen no non-null value.
