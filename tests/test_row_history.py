@@ -1,5 +1,6 @@
 """Row history, invalid transitions and current state against a plain Python walk over the same events."""
 
+import datetime
 from collections import Counter, defaultdict
 
 import pytest
@@ -72,3 +73,28 @@ def test_current_state(spark, events):
     want = {(t, i): (evs[-1].op, evs[-1].ts_ms) for (t, i), evs in by_key.items() if evs[-1].op != "d"}
     got = {(r.table_name, r.id): (r.last_op, r.last_ts_ms) for r in cdc.cdc_current_state(spark, folder).collect()}
     assert got == want
+
+
+def test_table_growth_by_day(spark, events):
+    folder, by_key = events
+    days, n_events = defaultdict(dict), Counter()
+    for (table, row), evs in by_key.items():
+        for e in evs:
+            if e.ts_ms is not None and 0 <= e.ts_ms <= 253402300799999:
+                day = e.ts_ms // 86_400_000
+                n_events[table, day] += 1
+                days[table, row][day] = e.op != "d"
+    added, removed = Counter(), Counter()
+    for (table, _), ends in days.items():
+        live = False
+        for day, now in sorted(ends.items()):
+            added[table, day] += now and not live
+            removed[table, day] += live and not now
+            live = now
+    want, live = set(), Counter()
+    for table, day in sorted(n_events):
+        live[table] += added[table, day] - removed[table, day]
+        want.add((table, day, n_events[table, day], added[table, day], removed[table, day], live[table]))
+    got = {(r.table_name, (r.day - datetime.date(1970, 1, 1)).days, r.n_events, r.n_added, r.n_removed, r.n_live)
+           for r in cdc.cdc_table_growth_by_day(spark, folder).collect()}
+    assert got == want

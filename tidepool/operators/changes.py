@@ -31,6 +31,7 @@ from tidepool.runtime import cut_lineage
 POSITION = ["topic", "partition", "offset"]
 CHANGE_OPS = ("r", "c", "u", "d")
 VERSION_OPS = ("r", "c", "u")
+LAST_MS = 253_402_300_799_999  # the end of the year 9999
 
 
 def decoded(df: DataFrame) -> DataFrame:
@@ -371,6 +372,24 @@ def row_history(events: DataFrame) -> DataFrame:
     )
 
 
+def table_growth_by_day(events: DataFrame) -> DataFrame:
+    """Per source table and UTC day: events, rows added, rows removed, and rows live at the day's end.
+
+    Events are first reduced to the last one per row and day, so a row with very many events
+    reaches the windows as one entry a day.  Events without a usable ``ts_ms`` have no day and
+    are left out.
+    """
+    e = events.where(F.col("ts_ms").between(0, LAST_MS)).withColumn("day", F.timestamp_millis("ts_ms").cast("date"))
+    daily = e.groupBy("table_name", "id", "day").agg(
+        F.count(F.lit(1)).alias("n"), (F.max_by("op", F.struct(*EVENT_ORDER)) != "d").cast("bigint").alias("live"))
+    before = F.lag("live", 1, 0).over(Window.partitionBy("table_name", "id").orderBy("day"))
+    change = F.col("live") - F.col("before")
+    days = daily.withColumn("before", before).groupBy("table_name", "day").agg(
+        F.sum("n").alias("n_events"), F.count_if(change == 1).alias("n_added"), F.count_if(change == -1).alias("n_removed"))
+    so_far = Window.partitionBy("table_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("n_live", F.sum(F.col("n_added") - F.col("n_removed")).over(so_far))
+
+
 def invalid_transitions(events: DataFrame) -> DataFrame:
     """Events that contradict the row's state before them (live after r/c/u, missing after d or at start)."""
     keys = ["table_name", "id"]

@@ -153,6 +153,11 @@ def device_flow_hourly_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return C.device_flow_hourly(records(spark, folder))
 
 
+def cdc_table_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily size of each source table, rebuilt from its change events."""
+    return C.table_growth_by_day(C.change_events(records(spark, folder)))
+
+
 # DuckDB SQL over ``cdc_records`` stating what the byte- and order-level analyses above return.
 
 DEDUP_RECORDS_SQL = """
