@@ -18,6 +18,8 @@ sort last.  A null text has no lines and stays null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,13 @@ def segment_starts(length: Column, parts: int) -> list[tuple[Column, Column]]:
             for i in range(parts)]
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
+def segment_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
     """Hashes under which a line is indexed: its length, segment number and segment."""
-    return F.array(*(
-        F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size))
-        for i, (start, size) in enumerate(segment_starts(length, max_edits + 1))))
+    return [F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size))
+            for i, (start, size) in enumerate(segment_starts(length, max_edits + 1))]
 
 
-def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
+def probe_keys(line: Column, length: Column, max_edits: int) -> list[Column]:
     """Hashes under which a line finds lines shorter by 0 to ``max_edits`` characters."""
     keys = []
     for less in range(max_edits + 1):
@@ -51,7 +52,7 @@ def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
             high = min(i, less + (max_edits - i))
             keys += [F.xxhash64(length - less, F.lit(i), F.substring(line, start + 1 + move, size))
                      for move in range(low, high + 1)]
-    return F.array(*keys)
+    return keys
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -82,13 +83,18 @@ def letter_parity(line: Column) -> Column:
 
 def lines_with_partner(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``line_hash`` of every line that shares a segment with a different line; each line counts once, whatever its partners."""
-    line, length = F.col("line"), F.length("line")
-    distinct = text_lines(documents).where(length >= min_length).select("line").distinct()
-    index = distinct.select(F.xxhash64("line").alias("a"), F.explode(segment_keys(line, length, max_edits)).alias("key"))
-    probe = distinct.select(F.xxhash64("line").alias("b"), F.explode(probe_keys(line, length, max_edits)).alias("key"))
-    shared = (index["key"] == probe["key"]) & (index["a"] != probe["b"])
-    return index.join(probe, shared, "left_semi").select(F.col("a").alias("line_hash")).union(
-        probe.join(index, shared, "left_semi").select("b")).distinct()
+    line, length = F.col("line"), F.col("length")
+    own = {f"own_{i}": key for i, key in enumerate(segment_keys(line, length, max_edits))}
+    sought = {f"sought_{i}": key for i, key in enumerate(probe_keys(line, length, max_edits))}
+    # The keys of a line are shorter than the line, so equal lines are brought together by keys instead of texts.
+    distinct = text_lines(documents).select("line", F.length("line").alias("length")).where(length >= min_length).select(
+        F.xxhash64("line").alias("hash"), *(key.alias(name) for name, key in (own | sought).items())).distinct()
+    index = distinct.select("hash", F.explode(F.array(*own)).alias("key"))
+    probe = distinct.select("hash", F.explode(F.array(*sought)).alias("key"))
+    # Both joins name their columns alike, so that each side is shuffled once for the two of them.
+    return reduce(DataFrame.union, (
+        x.alias("x").join(y.alias("y"), F.expr("x.key = y.key and x.hash <> y.hash"), "left_semi").select(F.col("hash").alias("line_hash"))
+        for x, y in ((index, probe), (probe, index)))).distinct()
 
 
 def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -96,7 +102,8 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
     line, length = F.col("line"), F.length("line")
     known = cut_lineage(lines.select(
         F.col("line_hash").alias("hash"), letter_parity(line).alias("parity"),
-        segment_keys(line, length, max_edits).alias("index"), probe_keys(line, length, max_edits).alias("probe")), "line-keys")
+        F.array(*segment_keys(line, length, max_edits)).alias("index"),
+        F.array(*probe_keys(line, length, max_edits)).alias("probe")), "line-keys")
     index = known.select(F.col("hash").alias("x"), F.col("parity").alias("parity_x"), F.explode("index").alias("key"))
     probe = known.select(F.col("hash").alias("y"), F.col("parity").alias("parity_y"), F.explode("probe").alias("key"))
     # Near copies of a long text share segments by the thousand; the letter counts tell most of them apart inside the join.
@@ -105,13 +112,29 @@ def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def near_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``line_hash, near_place``: the first place of the earliest line within ``max_edits`` edits that comes before."""
-    wanted = cut_lineage(lines_with_partner(documents, max_edits, min_length), "line-hashes")
-    # Few lines have a partner: only their texts are fetched, by another pass over the documents.
+def first_places(documents: DataFrame) -> DataFrame:
+    """``line_hash, first_place, n``: where each different line stands first, and how often it occurs."""
+    return text_lines(documents).groupBy(F.xxhash64("line").alias("line_hash")).agg(
+        F.min("place").alias("first_place"), F.count("*").alias("n"))
+
+
+def near_lines(
+    documents: DataFrame, firsts: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """``line_hash, near_place``: the first place of the earliest line within ``max_edits`` edits that comes before.
+
+    ``firsts`` are the ``first_places`` of the documents.
+    """
+    partners = lines_with_partner(documents, max_edits, min_length)
+    spot = F.xxhash64("line_hash", "place").alias("spot")
+    wanted = cut_lineage(
+        firsts.withColumnRenamed("first_place", "place").join(partners, "line_hash").select("line_hash", "place", spot), "line-hashes")
+    # Few lines have a partner: only their texts are fetched, by another pass over the documents.  Joining on
+    # line and place spreads the copies of a very frequent line over all tasks.
     lines = cut_lineage(
-        text_lines(documents).withColumn("line_hash", F.xxhash64("line")).join(wanted.hint("merge"), "line_hash")
-        .groupBy("line_hash", "line").agg(F.min("place").alias("place")), "line-texts")
+        text_lines(documents).where(F.length("line") >= min_length)
+        .withColumn("line_hash", F.xxhash64("line")).select(spot, "line")
+        .join(wanted.hint("merge"), "spot").distinct(), "line-texts")
     left, right = (lines.select(F.col("line_hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("place").alias(f"place_{x}"))
                    for x in "ab")
     pairs = cut_lineage(candidate_pairs(lines, max_edits), "line-pairs")
@@ -125,8 +148,8 @@ def near_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_length: int
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``doc_id, text_hash, line_no, first_doc_id`` of every line that repeats an earlier one."""
     lines = text_lines(documents).select("doc_id", "text_hash", "line_no", "place", F.xxhash64("line").alias("line_hash"))
-    firsts = lines.groupBy("line_hash").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
-    near = cut_lineage(near_lines(documents, max_edits), "near-lines")
+    firsts = cut_lineage(first_places(documents), "line-places")
+    near = cut_lineage(near_lines(documents, firsts, max_edits), "near-lines")
     origins = cut_lineage(
         firsts.join(near, "line_hash", "left").where("n > 1 or near_place is not null"), "line-origins")
     return lines.join(origins, "line_hash").where("place > first_place or near_place < first_place").select(
