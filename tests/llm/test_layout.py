@@ -84,5 +84,18 @@ def test_page_text_leaves_the_frame_out(spark):
     pages = [(i, "http://a.example/x", frame.format(f"<p>Tea &amp; cake\n {i}</p><script>x('</p>')</script><p>two<b>fold</b></p>")) for i in range(5)]
     pages += [(10, "http://b.example/", "<article><h1>Head</h1><p>Body<br>text</article><div class=comments>nice</div>"), (11, None, None), (12, "u", "")]
     out = {r.page_id: r for r in extraction.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert out[3].text == "Tea & cake 3"
+    assert out[3].text == "Tea & cake 3 twofold"
     assert out[10].text == "Head Body text" and out[11].text == out[12].text == "" and out[10].n_chars == 14
+
+
+def texts_of(spark, pages):
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)]
+    found = extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_frame_text_that_varies_is_left_out(spark):
+    # Made-up pages in plain elements: a date, an author and a list of links differ on every page.
+    page = ("<body><div>{0} May</div><div>By Writer {0}</div><div><h1>Title {0}</h1></div><div><p>Story {0} is long enough.</p>"
+            "<p>It ends.</p></div><div><a href='/'>Story {0} of another day</a> <a href='/'>More</a></div></body>")
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Story {i} is long enough. It ends." for i in range(4)]

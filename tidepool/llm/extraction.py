@@ -1,25 +1,28 @@
-"""Main text of web pages by template deduction over the pages of a host.
-
-A page is cut into blocks of text, each in a slot: the path of elements (with their
-classes) around it.  Over all pages of a host, tokens (a slot, or a slot with its text)
-that share one occurrence vector, the number of times they stand in every page, form an
-equivalence class.  The class of slots that stand once in each page is the host's
-template; texts in that class are boilerplate.  Occurrence vectors are compared by an
-order-free sum of hashes, so a host of any size is summed up by ordinary aggregates.
-
-The classes nest by element path.  What remains in the slots is the page's content;
-slots named as menus, headers, footers, sidebars, notices, adverts, forms or comments are
-left out, and where a page marks its article only the slots inside count.  A text inside
-a marked article is never taken for boilerplate, however often it recurs.
-
-Null and empty pages have an empty text.
+"""Main text of web pages: each host's pages are compared slot by slot, and frame slots are left out.
+
+A page is cut into blocks of text.  A slot is the path of container elements around a
+block, each with its classes and its number among equal siblings; paragraphs, headings and
+list items belong to the slot of their container, so one that recurs never counts alone.
+Over all different pages of a host, a slot that most of them have belongs to the frame if
+
+* it holds the same text on all of them,
+* most of its text stands in links,
+* it is one short field, such as a date or an author, without a sentence or heading, or
+* an element around it is named as an advert, comments, a sidebar and the like.
+
+The slot with the most text on most of its pages is never frame, nor is what shares a named
+element with it.  Where a page marks its article, only the
+slots inside are looked at.  Slots are summed up by ordinary aggregates, whatever the size
+of a host.  Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -44,44 +47,78 @@ ENDED_BY = {
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split())
-SKIPPED = frozenset("head nav footer aside form button dialog iframe object menu".split())
-SKIPPED_NAMES = frozenset(
+SKIPPED = frozenset("head nav footer aside button dialog iframe object menu".split())
+FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose text belongs to the slot of the container around them.
+FLOWING = HEADINGS | frozenset("p li dt dd blockquote pre figure figcaption address tr th".split())
 MAIN = frozenset(("article", "main"))
+SENTENCE = re.compile(r"[.!?…](?:[\"'”’»)]*)(?:\s|$)|[。！？]")
 MOST_PAGES = 0.5
 FEWEST_PAGES = 3
-
-
-def skipped(tag: str, attributes: str, inside_main: bool) -> bool:
-    """Whether an element holds no article text by its name, class, id or role."""
-    if tag in SKIPPED or tag == "header" and not inside_main:
-        return True
-    if tag in MAIN or tag in ("html", "body") or not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
-    return any(name in SKIPPED_NAMES for name in re.split(r"[^a-z]+", names.lower()))
-
-
-def blocks(page: str | None) -> list[tuple[str, bool, str]]:
-    """(slot, inside a marked article, text) of each block of a page, in page order, without skipped elements."""
-    found, text = [], []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, slot, skipped, inside main
+PAGE = 0
+
+
+class Element(NamedTuple):
+    """An open element: ``named`` is the slot of the outermost element around it with a name of frame parts."""
+
+    tag: str
+    slot: str
+    hidden: bool
+    article: int  # 0 inside a marked article, 1 if that stands in a skipped element, 2 outside of any
+    named: str
+    children: Counter
+
+
+class Block(NamedTuple):
+    slot: str
+    article: int
+    named: str
+    text: str
+    linked: int  # characters in links
+    heading: bool
+
+
+def inner(around: Element, tag: str, attributes: str) -> Element:
+    """The element that a start tag opens inside another one."""
+    _, slot, hidden, article, named, children = around
+    if tag in FLOWING:
+        return Element(tag, slot, hidden, article, named, children)
+    names = [] if tag in MAIN or tag in ("html", "body") or not attributes else sorted(
+        {name for found in NAMED.findall(attributes) for name in "".join(found).lower().split()})
+    step = ".".join([tag, *(name for name in names if not any(c.isdigit() for c in name))])
+    children[step] += 1
+    slot = f"{slot}/{step}[{children[step]}]"
+    if tag in MAIN and article == 2:
+        return Element(tag, slot, hidden, int(hidden), named, Counter())
+    if not named and (not FRAME_NAMES.isdisjoint(names) or tag == "header" and article == 2):
+        named = slot + "/"
+    return Element(tag, slot, hidden or tag in SKIPPED, article, named, Counter())
+
+
+def blocks(page: str | None) -> list[Block]:
+    """Blocks of a page in page order: those of its marked article, or else all outside skipped elements."""
+    found, text, linked, in_link = [], [], 0, False
+    stack = [Element("", "", False, 2, "", Counter())]
 
     def close_block() -> None:
-        joined = " ".join("".join(text).split())
-        if joined and not stack[-1][2]:
-            found.append((stack[-1][1], stack[-1][3], joined))
+        nonlocal linked
+        joined, top = " ".join("".join(text).split()), stack[-1]
+        if joined and not top.hidden:
+            found.append(Block(top.slot, top.article, top.named, joined, linked, any(e.tag in HEADINGS for e in stack[-2:])))
         text.clear()
+        linked = 0
 
     def close(names: frozenset | set, within: frozenset = frozenset()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in names:
+            if stack[depth].tag in names:
                 close_block()
                 del stack[depth:]
                 return
-            if stack[depth][0] in within:
+            if stack[depth].tag in within:
                 return
 
     for part in PART.finditer(page or ""):
@@ -90,84 +127,87 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
             piece = part[0]
             if piece[0] != "<" or piece == "<":
                 text.append(entities.unescape(piece))
+                linked += len(piece.strip()) if in_link else 0
             continue
         tag = tag.lower()
-        if tag in INLINE and not (stack[-1][2] or NAMED.search(part[4])):
-            continue
-        if tag in VOID:
+        if tag in INLINE:
+            in_link = not part[2] if tag == "a" else in_link
+        elif tag in VOID:
             text.append("\n")
-            continue
-        if part[2]:
-            if tag in INLINE:
-                if stack[-1][0] == tag:
-                    close({tag})
-            else:
-                close({tag})
-            continue
-        if tag in INLINE and not skipped(tag, part[4], stack[-1][3]):
-            continue
-        close_block()
-        if tag in ENDS_PARAGRAPH:
-            close({"p"}, frozenset(("article", "main", "td", "div", "section", "body")))
-        if tag in ENDED_BY:
-            close(ENDED_BY[tag], frozenset(("ul", "ol", "dl", "table", "select")))
-        _, slot, hidden, main = stack[-1]
-        stack.append((tag, f"{slot}/{tag}", hidden or skipped(tag, part[4], main), main or tag in MAIN))
+        elif part[2]:
+            close({tag})
+        else:
+            close_block()
+            if tag in ENDS_PARAGRAPH:
+                close({"p"}, frozenset(("article", "main", "td", "div", "section", "body")))
+            if tag in ENDED_BY:
+                close(ENDED_BY[tag], frozenset(("ul", "ol", "dl", "table", "select")))
+            stack.append(inner(stack[-1], tag, part[4]))
     close_block()
-    return found
+    nearest = min((b.article for b in found), default=2)
+    return [b for b in found if b.article == nearest]
 
 
-def code(slot: str, text: str = "") -> int:
-    return xxhash.xxh64_intdigest(f"{slot}\0{text}") - (1 << 63)
+def code(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per page: tokens of the slots and texts outside a marked article, with how often each occurs."""
+def page_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per page: what each slot holds, and a row of slot ``PAGE`` for the page itself."""
     for batch in batches:
         rows = []
-        for host, page, html in batch.itertuples(index=False):
-            counts: dict[int, int] = {}
-            for slot, main, text in blocks(html):
-                if not main:
-                    token = code(slot, text)
-                    counts[token] = counts.get(token, 0) + 1
-            rows += [(host, page, token, n) for token, n in counts.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n"])
-
-
-def boilerplate(pages: DataFrame) -> DataFrame:
-    """``host, tokens``: texts of each host's template, those in a class that most of its pages share."""
-    tokens = pages.select("host", F.xxhash64("url", "html").alias("page"), "html").mapInPandas(
-        page_tokens, "host string, page long, token long, n int")
-    # The occurrence vector of a token, as a sum over pages that does not depend on their order.
-    vectors = tokens.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector"))
-    classes = vectors.where(F.col("pages") >= FEWEST_PAGES).groupBy("host", "vector", "pages").agg(
-        F.collect_list("token").alias("tokens"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    return classes.join(sizes, "host").where(F.col("pages") > MOST_PAGES * F.col("all_pages")).groupBy("host").agg(
-        F.flatten(F.collect_list("tokens")).alias("tokens"))
+        for host, page in batch.itertuples(index=False):
+            found = blocks(page)
+            slots: dict[str, list[Block]] = {}
+            for block in found:
+                slots.setdefault(block.slot, []).append(block)
+            content = code("\n".join(b.text for b in found))
+            rows.append((host, content, PAGE, 0, 0, 0, False, False, False))
+            plain = {slot: sum(len(b.text) - b.linked for b in held) for slot, held in slots.items()}
+            fullest = max(plain, key=plain.get, default="")
+            for slot, held in slots.items():
+                named = held[0].named
+                prose = any(b.heading or SENTENCE.search(b.text) for b in held)
+                rows.append((
+                    host, content, code(slot), code("\n".join(b.text for b in held)), sum(len(b.text) for b in held),
+                    sum(b.linked for b in held), slot == fullest, len(held) == 1 and not prose,
+                    bool(named) and not f"{fullest}/".startswith(named) and not any(b.heading for b in held)))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SLOTS.split(", ")])
+
+
+PAGE_SLOTS = ("host string, content long, slot long, text long, chars long, linked long, fullest boolean, field boolean, "
+              "named boolean")
+
+
+def frame_slots(pages: DataFrame) -> DataFrame:
+    """``host, frame``: the slots of each host that hold no main text, judged over its different pages."""
+    held = pages.select("host", "html").mapInPandas(page_slots, PAGE_SLOTS)
+    share = {name: F.avg(F.col(name).cast("int")).alias(name) for name in ("fullest", "field", "named")}
+    slots = cut_lineage(held.groupBy("host", "slot").agg(
+        F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same"),
+        F.try_divide(F.sum("linked"), F.sum("chars")).alias("linked"), *share.values()), "page-slots")
+    sizes = slots.where(F.col("slot") == PAGE).select("host", F.col("pages").alias("all_pages"))
+    compared = F.col("pages") >= FEWEST_PAGES
+    return slots.where(F.col("slot") != PAGE).join(sizes, "host").where(
+        (F.col("pages") > MOST_PAGES * F.col("all_pages")) & (F.col("fullest") <= 0.5)
+        & (compared & (F.col("same") | (F.col("field") > 0.5)) | (F.col("linked") > 0.5) | (F.col("named") > 0.5))
+    ).groupBy("host").agg(F.collect_list("slot").alias("frame"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages (page_id, url, html)``."""
     hosted = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)), F.lit("")))
-    # More than half of a host's pages share each of these texts, so a host has few of them.
-    template = cut_lineage(boilerplate(hosted), "page-templates")
+    # More than half of a host's different pages have each of these slots, so a host has few of them.
+    frames = cut_lineage(frame_slots(hosted), "page-frames")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, tokens: pd.Series) -> pd.Series:
+    def extract(html: pd.Series, frame: pd.Series) -> pd.Series:
         texts = []
-        for page, known in zip(html, tokens):
-            found = blocks(page)
-            if any(main for _, main, _ in found):
-                kept = [text for _, main, text in found if main]
-            else:
-                known = set() if known is None else set(known)
-                kept = [text for slot, _, text in found if code(slot, text) not in known]
-            texts.append(" ".join(kept))
+        for page, slots in zip(html, frame):
+            left_out = set() if slots is None else set(slots)
+            texts.append(" ".join(b.text for b in blocks(page) if not left_out or code(b.slot) not in left_out))
         return pd.Series(texts, dtype=object)
 
-    joined = hosted.join(template, "host", "left")
-    return joined.select("page_id", "url", extract("html", "tokens").alias("text")).withColumn(
+    joined = hosted.join(frames, "host", "left")
+    return joined.select("page_id", "url", extract("html", "frame").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
