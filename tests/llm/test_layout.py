@@ -94,6 +94,18 @@ def texts_of(spark, pages):
     return [r.text for r in sorted(found, key=lambda r: r.page_id)]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='has-sidebar'>{}</div>", "<div class='content-sidebar-wrap'>{}</div>", "<div class='sidebar'>{}</div>",
+    "<form action='/'>{}</form>", "<aside>{}</aside>"])
+def test_elements_around_an_article_do_not_hide_it(spark, around):
+    article = "<article><div class='entry-header'><h1>Head</h1></div><p>Body text.</p></article>"
+    assert texts_of(spark, [around.format(article)]) == ["Head Body text."]
+
+
+def test_a_form_around_the_page_does_not_hide_it(spark):
+    assert texts_of(spark, ["<form action='/'><div><h1>Head</h1><p>Body text.</p></div></form>"]) == ["Head Body text."]
+
+
 def test_frame_text_that_varies_is_left_out(spark):
     # Made-up pages in plain elements: a date, an author and a list of links differ on every page.
     page = ("<body><div>{0} May</div><div>By Writer {0}</div><div><h1>Title {0}</h1></div><div><p>Story {0} is long enough.</p>"

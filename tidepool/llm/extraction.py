@@ -93,7 +93,7 @@ def inner(around: Element, tag: str, attributes: str) -> Element:
     children[step] += 1
     slot = f"{slot}/{step}[{children[step]}]"
     if tag in MAIN and article == 2:
-        return Element(tag, slot, hidden, int(hidden), named, Counter())
+        return Element(tag, slot, False, int(hidden), "", Counter())
     if not named and (not FRAME_NAMES.isdisjoint(names) or tag == "header" and article == 2):
         named = slot + "/"
     return Element(tag, slot, hidden or tag in SKIPPED, article, named, Counter())
