@@ -106,6 +106,13 @@ def test_a_form_around_the_page_does_not_hide_it(spark):
     assert texts_of(spark, ["<form action='/'><div><h1>Head</h1><p>Body text.</p></div></form>"]) == ["Head Body text."]
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    # Made-up pages: most are copies, some with another date.
+    page = "<body><div>Site</div><div>{} May</div><div><p>{} about tea.</p><p>All the same.</p></div></body>"
+    pages = [page.format(1, "Long story")] * 6 + [page.format(i, "Long story") for i in range(2, 6)] + [page.format(9, "Other story")]
+    assert texts_of(spark, pages) == ["Long story about tea. All the same."] * 10 + ["Other story about tea. All the same."]
+
+
 def test_frame_text_that_varies_is_left_out(spark):
     # Made-up pages in plain elements: a date, an author and a list of links differ on every page.
     page = ("<body><div>{0} May</div><div>By Writer {0}</div><div><h1>Title {0}</h1></div><div><p>Story {0} is long enough.</p>"

@@ -11,7 +11,7 @@ Over all different pages of a host, a slot that most of them have belongs to the
 * an element around it is named as an advert, comments, a sidebar and the like.
 
 The slot with the most text on most of its pages is never frame, nor is what shares a named
-element with it.  Where a page marks its article, only the
+element with it.  Copies of a page count once.  Where a page marks its article, only the
 slots inside are looked at.  Slots are summed up by ordinary aggregates, whatever the size
 of a host.  Null and empty pages have an empty text.
 """
@@ -181,7 +181,7 @@ PAGE_SLOTS = ("host string, content long, slot long, text long, chars long, link
 
 def frame_slots(pages: DataFrame) -> DataFrame:
     """``host, frame``: the slots of each host that hold no main text, judged over its different pages."""
-    held = pages.select("host", "html").mapInPandas(page_slots, PAGE_SLOTS)
+    held = pages.select("host", "html").mapInPandas(page_slots, PAGE_SLOTS).dropDuplicates(["host", "content", "slot"])
     share = {name: F.avg(F.col(name).cast("int")).alias(name) for name in ("fullest", "field", "named")}
     slots = cut_lineage(held.groupBy("host", "slot").agg(
         F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same"),
