@@ -78,6 +78,17 @@ def test_decoder_restores_disguised_words(spark):
     assert "goblin" in toxicity.tokens("a fine g o b l i n")
 
 
+def test_letters_set_apart_are_found_among_others(spark):
+    # Made-up insult "grobnik" and "oaf", disguised in made-up texts.
+    rows = [(i, f"a plain text about you and hills {i}", 0) for i in range(40)] + [(i + 40, "you silly grobnik and oaf", 1) for i in range(20)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    decoder, lexicon, _ = toxicity.fit(sample, sample)
+    disguised = ["a g r o b n i k", "y o u g r o b n i k", "g r o b n i k.", "y.o.u.g.r.o.b.n.i.k", "y 0 u g r 0 b n 1 k !", "o a f"]
+    texts = spark.createDataFrame([(t,) for t in [*disguised, "a b o u t h i l l s", "g r o b n i k o a f"]], "text string")
+    *found, plain, both = [r.x for r in texts.select(toxicity.evidence(F.col("text"), decoder, lexicon).alias("x")).collect()]
+    assert min(found) > 0.5 and plain == 0 and both > max(found)
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(i, f"plain words about hills {i}", 0) for i in range(40)] + [(i + 40, "you silly grobnik", 1) for i in range(20)]
     sample = spark.createDataFrame(rows, "doc_id long, text string, label int")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 BLANK = 32
 DISCOUNT = 0.75
 BITS = 21  # of a code point
+AT_ONCE = 2_000_000  # trigrams held in memory before they are summed
 
 
 @lru_cache(maxsize=1)
@@ -43,12 +44,22 @@ def trigrams(codes: np.ndarray) -> np.ndarray:
 def count_trigrams(texts: DataFrame) -> DataFrame:
     """``name, code, n`` over all ``texts (name, text)``; code packs three code points."""
 
+    def summed(name: str, found: list[np.ndarray]) -> pd.DataFrame:
+        code, n = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"name": name, "code": code, "n": n})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, group in batch.groupby("name"):
-                found = [trigrams(letters(t)) for t in group["text"]]
-                code, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"name": name, "code": code, "n": n})
+                found, size = [], 0
+                for text in group["text"]:
+                    found.append(trigrams(letters(text)))
+                    size += len(found[-1])
+                    if size >= AT_ONCE:
+                        yield summed(name, found)
+                        found, size = [], 0
+                if found:
+                    yield summed(name, found)
 
     return texts.select("name", "text").mapInPandas(run, "name string, code long, n long").groupBy(
         "name", "code").agg(F.sum("n").alias("n"))

@@ -3,7 +3,9 @@
 Three disguises are undone: symbols for letters (``1d10t``), letters set apart
 (``i d i o t``, ``i.d.i.o.t``) and repeated letters (``idiiiot``).  Each observed character
 opens a few letters it may stand for; a Viterbi search finds the likeliest path through
-that lattice under a character model of the whole corpus.  Plain words pass unchanged.
+that lattice under a character model of the whole corpus.  Among letters set apart a word may
+end after each, and common words of the labelled documents guide the path.
+Plain words pass unchanged.
 
 The lexicon holds whole words and word beginnings that toxic documents have far more often
 than others, each with the lower bound of its log-odds.  A text's evidence is that of its
@@ -34,9 +36,13 @@ SYMBOLS = {
 SYMBOL_COST = 0.5
 EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…%&#*$-_=/\\"
 OPENING = "".join(c for c in EDGES if c != "$")  # a leading dollar sign may be a letter
-SET_APART = re.compile(r"^\w(?:[.\-_*/,]\w){3,}$")
+SET_APART = re.compile(r"^\w(?:[.\-_*/,]\w){2,}$")
 STRETCHED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1+")
 LONGEST = 40
+FEWEST_APART = 3
+COMMON = 0.0005  # share of texts that have a common word
+STRAY_COST = 8.0  # of a letter outside common words
 BEGINNINGS = (4, 5, 6, 7, 8)
 STRONGEST = 3
 
@@ -50,7 +56,7 @@ class Decoder:
     """Restores disguised words under a character model."""
 
     def __init__(self, model: CharModel):
-        self.model, self.known = model, {}
+        self.model, self.known, self.common, self.beginnings = model, {}, {}, set()
 
     def cost(self, x: int, y: int, z: int) -> float:
         code = x << 2 * BITS | y << BITS | z
@@ -60,22 +66,64 @@ class Decoder:
 
     def restore(self, observed: str) -> str:
         """Likeliest word behind ``observed``: per run of a character one letter, or two if it stood twice or more."""
-        paths = {(BLANK, BLANK): (0.0, "")}
+        paths = {(BLANK, BLANK): (0.0, None)}  # by the last two letters: cost, and all letters as linked pairs
         for run in re.finditer(r"(.)\1*", observed):
-            options = [(c, 0.0 if c == run[1] else SYMBOL_COST) for c in SYMBOLS.get(run[1], run[1])]
-            copies = (1, 2) if len(run[0]) > 2 else (len(run[0]),)
             following = {}
-            for (x, y), (so_far, word) in paths.items():
-                for letter, price in options:
-                    for n in copies:
-                        a, b, total = x, y, so_far + price * n
-                        for _ in range(n):
-                            total += self.cost(a, b, ord(letter))
-                            a, b = b, ord(letter)
-                        if total < following.get((a, b), (math.inf,))[0]:
-                            following[a, b] = total, word + letter * n
+            for letter in SYMBOLS.get(run[1], run[1]):
+                price, point = 0.0 if letter == run[1] else SYMBOL_COST, ord(letter)
+                for (x, y), (so_far, letters) in paths.items():
+                    for _ in range(min(len(run[0]), 2)):
+                        so_far, letters = so_far + price + self.cost(x, y, point), (letters, letter)
+                        x, y = y, point
+                        if so_far < following.get((x, y), (math.inf,))[0]:
+                            following[x, y] = so_far, letters
             paths = following
-        return min((total + self.cost(x, y, BLANK), word) for (x, y), (total, word) in paths.items())[1]
+        letters = min(((total + self.cost(x, y, BLANK), letters) for (x, y), (total, letters) in paths.items()),
+                      key=lambda path: path[0])[1]
+        restored = []
+        while letters:
+            letters, letter = letters
+            restored.append(letter)
+        return "".join(reversed(restored))
+
+    def learn_words(self, sample: DataFrame) -> None:
+        """Remember the common words of ``sample (text)`` with their costs, to tell where words end among letters set apart."""
+        words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).groupBy(
+            "word").agg(F.count("*").alias("n"))
+        least = max(3.0, COMMON * sample.count())
+        table = words.where((F.col("n") >= least) & (F.length("word") > 0)).toPandas()  # at most 1 / COMMON times a text's words
+        self.common = dict(zip(table["word"], (-np.log(table["n"] / table["n"].sum())).tolist()))
+        self.beginnings = {word[:n] for word in self.common for n in range(1, len(word) + 1)}
+
+    def split(self, observed: str) -> list[str]:
+        """Likeliest common words behind letters set apart; letters between them are left out."""
+        observed = re.sub(r"(.)\1{2,}", r"\1\1", observed)
+        best = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(observed)  # cost, start and word of the last step
+        for i in range(len(observed)):
+            before, opened = best[i][0], {"": 0.0}
+            if before + STRAY_COST < best[i + 1][0]:
+                best[i + 1] = before + STRAY_COST, i, ""
+            for j in range(i, len(observed)):
+                seen, longer = observed[j], {}
+                for word, price in opened.items():
+                    if word and seen == observed[j - 1]:  # the same letter once more
+                        longer[word] = min(price, longer.get(word, math.inf))
+                    for letter in SYMBOLS.get(seen, seen):
+                        if word + letter in self.beginnings:
+                            more = price + (0.0 if letter == seen else SYMBOL_COST)
+                            longer[word + letter] = min(more, longer.get(word + letter, math.inf))
+                for word, price in longer.items():
+                    total = before + price + self.common.get(word, math.inf)
+                    if total < best[j + 1][0]:
+                        best[j + 1] = total, i, word
+                opened = longer
+                if not opened:
+                    break
+        words, at = [], len(observed)
+        while at:
+            _, at, word = best[at]
+            words.append(word)
+        return [word for word in reversed(words) if word]
 
     def word(self, token: str) -> str:
         """The plain word of a token without the marks around it."""
@@ -93,6 +141,17 @@ class Decoder:
             return self.restore(bare if bare.isalpha() or len(core) - len(bare) > 1 else core)
         return core.strip(EDGES)
 
+    def words(self, token: str) -> list[str]:
+        """All words behind a token, or behind letters set apart by blanks or marks."""
+        core = token.lstrip(OPENING).rstrip(EDGES)
+        if " " in token:
+            return self.split("".join(c for c in core if c.isalpha() or c in SYMBOLS))
+        return [self.word(token), *(self.split(core[::2]) if SET_APART.match(core) else ())]
+
+    def variants(self, word: str) -> list[str]:
+        """The forms a word is looked up in."""
+        return [word]
+
 
 class Words(dict):
     """Token to what ``make`` gives for it, remembered for frequent tokens."""
@@ -109,14 +168,15 @@ class Words(dict):
 
 
 def tokens(text: str | None) -> set[str]:
-    """Different tokens of a text, lower-cased, with runs of four or more single characters joined into one."""
+    """Different tokens of a text, lower-cased; runs of three or more single characters also joined, with and without blanks."""
     found = (text or "").lower().split()
-    single = [i for i, token in enumerate(found) if len(token) == 1]
+    single = [i for i, token in enumerate(found) if len(token) == 1 or not token.isalnum() and len(token.strip(EDGES)) == 1]
     joined, start = set(), 0
     for k in range(1, len(single) + 1):
         if k == len(single) or single[k] != single[k - 1] + 1:
-            if k - start >= 4:
-                joined.add("".join(found[single[start]:single[k - 1] + 1]))
+            if k - start >= FEWEST_APART:
+                run = [t if len(t) == 1 else t.strip(EDGES) for t in found[single[start]:single[k - 1] + 1]]
+                joined.update(("".join(run), " ".join(run)))
             start = k
     return joined.union(found)
 
@@ -130,10 +190,10 @@ def learn_lexicon(sample: DataFrame, decoder: Decoder) -> dict[str, float]:
     """Features of toxic documents with the lower bound of their log-odds, from ``text, label`` rows of a bounded sample."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = Words(decoder.word), {0: Counter(), 1: Counter()}
+        known, counts = Words(decoder.words), {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, label in batch.itertuples(index=False):
-                words = {known[t] for t in tokens(text)}
+                words = {w for t in tokens(text) for w in known[t]}
                 counts[int(label)].update({f for w in words for f in features(w)} | {""})
         for label, found in counts.items():
             if found:
@@ -155,13 +215,29 @@ def learn_lexicon(sample: DataFrame, decoder: Decoder) -> dict[str, float]:
 def evidence(text: Column, decoder: Decoder, lexicon: dict[str, float]) -> Column:
     """Sum of the log-odds of the strongest different words of each whole text."""
 
-    def strength(token: str) -> float:
-        return max(lexicon.get(f, 0.0) for f in features(decoder.word(token)))
+    # No variant of a word is in the lexicon unless the two begin alike without their repeated letters.
+    starts = {REPEATED.sub(r"\1", f.rstrip("~"))[:4] for f in lexicon}
+
+    def strengths(token: str) -> dict[str, float] | None:
+        found = {}
+        for word in decoder.words(token):
+            bare = REPEATED.sub(r"\1", word)
+            if starts.isdisjoint((bare[:4], bare[:3], bare[:2], bare[:1])):
+                continue
+            odds, best = max((lexicon.get(f, 0.0), v) for v in decoder.variants(word) for f in features(v))
+            if odds:
+                found[best] = odds
+        return found or None
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        known = Words(strength)
-        return pd.Series([float(sum(sorted(map(known.__getitem__, tokens(t)))[-STRONGEST:])) for t in texts])
+        known, sums = Words(strengths), []
+        for text in texts:
+            words: dict[str, float] = {}
+            for found in filter(None, map(known.__getitem__, tokens(text))):
+                words.update(found)
+            sums.append(float(sum(sorted(words.values())[-STRONGEST:])))
+        return pd.Series(sums)
 
     return of(text)
 
@@ -174,6 +250,7 @@ def fit(documents: DataFrame, sample: DataFrame) -> tuple[Decoder, dict[str, flo
     the final lexicon.
     """
     decoder, sample = Decoder(corpus_model(documents)), cut_lineage(sample, "toxicity-sample")
+    decoder.learn_words(sample)
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     trial = learn_lexicon(sample.where(half == 0), decoder)
     table = sample.where(half == 1).select("label", evidence(F.col("text"), decoder, trial).alias("x")).toPandas()
