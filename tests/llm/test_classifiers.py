@@ -89,6 +89,16 @@ def test_letters_set_apart_are_found_among_others(spark):
     assert min(found) > 0.5 and plain == 0 and both > max(found)
 
 
+def test_repeated_letters_are_found_in_words_of_any_length(spark):
+    # Made-up insult "grobnik" with repeated letters.
+    rows = [(i, f"a plain text about you and hills {i}", 0) for i in range(40)] + [(i + 40, "you silly grobnik", 1) for i in range(20)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    decoder, lexicon, _ = toxicity.fit(sample, sample)
+    texts = spark.createDataFrame([(t,) for t in ["grobnik", "gr" + "o" * 60 + "bnik", "groobnik", "hills"]], "text string")
+    *found, plain = [r.x for r in texts.select(toxicity.evidence(F.col("text"), decoder, lexicon).alias("x")).collect()]
+    assert found == [found[0]] * 3 and found[0] > 0.5 and plain == 0
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(i, f"plain words about hills {i}", 0) for i in range(40)] + [(i + 40, "you silly grobnik", 1) for i in range(20)]
     sample = spark.createDataFrame(rows, "doc_id long, text string, label int")

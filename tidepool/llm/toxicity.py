@@ -5,7 +5,8 @@ Three disguises are undone: symbols for letters (``1d10t``), letters set apart
 opens a few letters it may stand for; a Viterbi search finds the likeliest path through
 that lattice under a character model of the whole corpus.  Among letters set apart a word may
 end after each, and common words of the labelled documents guide the path.
-Plain words pass unchanged.
+Plain words pass unchanged; one with a doubled letter counts as written
+or as restored, whichever is stronger evidence.
 
 The lexicon holds whole words and word beginnings that toxic documents have far more often
 than others, each with the lower bound of its log-odds.  A text's evidence is that of its
@@ -39,7 +40,6 @@ OPENING = "".join(c for c in EDGES if c != "$")  # a leading dollar sign may be
 SET_APART = re.compile(r"^\w(?:[.\-_*/,]\w){2,}$")
 STRETCHED = re.compile(r"(.)\1\1")
 REPEATED = re.compile(r"(.)\1+")
-LONGEST = 40
 FEWEST_APART = 3
 COMMON = 0.0005  # share of texts that have a common word
 STRAY_COST = 8.0  # of a letter outside common words
@@ -131,8 +131,6 @@ class Decoder:
         if core.isalpha() and not STRETCHED.search(core):
             return core
         core = token.lstrip(OPENING).rstrip(".,;:?\"'()[]{}<>")
-        if len(core) > LONGEST:
-            return token.strip(EDGES)
         if SET_APART.match(core):
             core = core[::2]
         plain = sum(c.isalpha() for c in core)
@@ -149,8 +147,8 @@ class Decoder:
         return [self.word(token), *(self.split(core[::2]) if SET_APART.match(core) else ())]
 
     def variants(self, word: str) -> list[str]:
-        """The forms a word is looked up in."""
-        return [word]
+        """A word, and what it may be if its doubled letters stand for one."""
+        return [word, self.restore(word)] if word.isalpha() and REPEATED.search(word) else [word]
 
 
 class Words(dict):
