@@ -53,6 +53,13 @@ def test_language_of_odd_texts(spark):
     assert found[:3] == ["und"] * 3 and found[-3:] == ["und", "en", "de"]
 
 
+def test_every_language_has_a_limit(spark):
+    # One text of a rare language among many of another.
+    known = spark.range(50_000).selectExpr("'en' AS lang", "concat('the cat and dog ', id) AS text").union(
+        spark.createDataFrame([("de", "der hund und die katze")], "lang string, text string"))
+    assert np.isfinite(language.fit(known)[1]).all()
+
+
 def test_language_without_known_texts(spark):
     model = language.fit(spark.createDataFrame([], "lang string, text string"))
     texts = spark.createDataFrame([("any text",)], "text string")

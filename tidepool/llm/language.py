@@ -1,7 +1,7 @@
 """Language identification: one Kneser-Ney character model per language, lowest cross-entropy wins.
 
 The cross-entropy of a text is its mean negative log-probability per trigram.  Rejection
-is calibrated on known texts: a text is rejected when its cross-entropy lies above nearly
+is calibrated on all known texts: a text is rejected when its cross-entropy lies above nearly
 all of those in the language it was given.  A text without any letter (null and empty
 ones too) is ``und`` with score 0; so is every text when no language was learnt.
 """
@@ -19,7 +19,6 @@ from tidepool.llm.charlm import CharModel, count_trigrams, letters, trigrams
 
 UNKNOWN = "und"
 ACCEPTED = 0.999
-CALIBRATION_ROWS = 5_000
 SURE_AFTER = 25  # trigrams beyond which more text makes a decision no surer
 
 
@@ -41,10 +40,9 @@ def fit(known: DataFrame) -> tuple[CharModel, np.ndarray]:
             yield pd.DataFrame([(lang, e[model.names.index(lang)]) for lang, e in found if e is not None],
                                columns=["lang", "entropy"])
 
-    share = min(1.0, CALIBRATION_ROWS / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", "text")
-    limits = {r["lang"]: r["limit"] for r in sample.mapInPandas(measure, "lang string, entropy double").groupBy(
-        "lang").agg(F.percentile_approx("entropy", ACCEPTED).alias("limit")).collect()}
+    measured = known.select("lang", "text").mapInPandas(measure, "lang string, entropy double")
+    limits = {r["lang"]: r["limit"] for r in measured.groupBy("lang").agg(
+        F.percentile_approx("entropy", ACCEPTED).alias("limit")).collect()}
     return model, np.array([limits.get(name, np.inf) for name in model.names])
 
 
