@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
+    code_search,
     decontaminate,
     extraction,
+    filter_audit,
     language,
     line_dedup,
     packing,
@@ -105,3 +107,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     vectors = whole.select("id", F.transform("x", lambda x: F.floor(x * 64)).alias("vector"))
     return topk.top_k(vectors, vectors.where(F.col("id") % 20 == 0), NEAREST)
+
+
+def likely_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, about the 20 others with the largest inner product."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return code_search.nearest(vectors, vectors.where(F.col("id") % 20 == 0), NEAREST)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove from each source, in every order of applying them.
+
+    A: under 50 words; B: under 65 % different words; C: over 5 % capital letters;
+    D: markup characters; E: the text of an earlier document.
+    """
+    text, words = F.col("text"), F.col("words")
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"),
+    ).withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    checks = [
+        F.size(words) < 50,
+        100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+        100 * F.regexp_count(text, F.lit("[A-Z]")) > 5 * F.length(text),
+        text.rlike("[#$%&*|]"),
+    ]
+    labels = _table(spark, folder, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.interactions(filter_audit.failure_masks(documents, checks), labels, "ABCDE")
