@@ -21,12 +21,12 @@ repeat each other.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations
 from math import factorial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRIE_BYTES = 64 * 1024**2
@@ -75,15 +75,18 @@ def insert(root: Node, text: str, doc_id: int) -> Node:
     return node
 
 
-def first_tries(cuts: list[tuple[str, int]], ranges: int, repeat: int):
-    """Mark repeats inside each batch and give every row its range; texts that need no further look are left out."""
+def first_tries(faults: Callable[[str], int], cuts: list[tuple[str, int]], ranges: int, repeat: int):
+    """Find each text's faults and the repeats inside each batch, and give every row its range.
+
+    Texts that need no further look are left out.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             root, masks, texts, places = Node(), [], [], []
             ends = [None if pd.isna(i) else insert(root, text, int(i)) for i, text in zip(batch["doc_id"], batch["text"])]
-            for i, end, mask, text, text_hash in zip(batch["doc_id"], ends, batch["mask"], batch["text"], batch["text_hash"]):
-                again = end is not None and i > end.least
+            for i, end, text, text_hash in zip(batch["doc_id"], ends, batch["text"], batch["text_hash"]):
+                again, mask = end is not None and i > end.least, faults(text)
                 settled = end is None or again
                 masks.append(mask | repeat if again else mask)
                 texts.append(None if settled else text)
@@ -111,12 +114,12 @@ def range_trie(repeat: int):
     return run
 
 
-def failure_masks(documents: DataFrame, checks: list[Column]) -> DataFrame:
-    """``doc_id, part, mask``: bit ``i`` is set if check ``i`` holds, the bit after the last one if the text is a repeat.
+def failure_masks(documents: DataFrame, faults: Callable[[str], int], repeat: int) -> DataFrame:
+    """``doc_id, part, mask``: the bits that ``faults`` gives for the text, and the bit ``repeat`` if the text is a repeat.
 
-    ``documents`` have ``doc_id``, ``part`` and ``text`` without nulls in the last two; checks may use any column.
+    ``documents`` have ``doc_id``, ``part`` and ``text``, the last two without nulls.
     """
-    spark, repeat = documents.sparkSession, 1 << len(checks)
+    spark = documents.sparkSession
     text_hash = F.xxhash64("text")
     total = documents.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total["bytes"] // TRIE_BYTES))
@@ -126,11 +129,9 @@ def failure_masks(documents: DataFrame, checks: list[Column]) -> DataFrame:
         F.pmod("hash", F.lit(one_in)) == 0).distinct().collect()})
     cuts = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
-    mask = F.lit(0)
-    for i, check in enumerate(checks):
-        mask = mask + F.when(check, F.lit(1 << i)).otherwise(F.lit(0))
-    rows = documents.select("doc_id", "part", mask.alias("mask"), "text", text_hash.alias("text_hash"))
-    placed = rows.mapInPandas(first_tries(cuts, ranges, repeat), "doc_id long, part string, mask int, text string, place int")
+    rows = documents.select("doc_id", "part", "text", text_hash.alias("text_hash"))
+    placed = rows.mapInPandas(
+        first_tries(faults, cuts, ranges, repeat), "doc_id long, part string, mask int, text string, place int")
     return placed.repartitionById(ranges, F.col("place")).mapInPandas(
         range_trie(repeat), "doc_id long, part string, mask int")
 

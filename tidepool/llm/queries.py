@@ -115,22 +115,22 @@ def likely_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return code_search.nearest(vectors, vectors.where(F.col("id") % 20 == 0), NEAREST)
 
 
-def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
-    """What five corpus filters remove from each source, in every order of applying them.
+def text_faults(text: str) -> int:
+    """One bit for each filter that a text fails.
 
-    A: under 50 words; B: under 65 % different words; C: over 5 % capital letters;
-    D: markup characters; E: the text of an earlier document.
+    1: under 50 words; 2: under 65 % different words; 4: over 5 % capital letters; 8: markup characters.
     """
-    text, words = F.col("text"), F.col("words")
+    data = text.encode()
+    words = data.split()  # at ASCII white space only, since these are bytes
+    capitals = len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    return ((len(words) < 50) + 2 * (100 * len(set(words)) < 65 * len(words)) + 4 * (100 * capitals > 5 * len(text))
+            + 8 * (len(data.translate(None, b"#$%&*|")) < len(data)))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove from each source, in every order: A to D of ``text_faults``, and E, repeated texts."""
     documents = _table(spark, folder, "documents").select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
-    checks = [
-        F.size(words) < 50,
-        100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
-        100 * F.regexp_count(text, F.lit("[A-Z]")) > 5 * F.length(text),
-        text.rlike("[#$%&*|]"),
-    ]
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
     labels = _table(spark, folder, "labels").select(
         "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
-    return filter_audit.interactions(filter_audit.failure_masks(documents, checks), labels, "ABCDE")
+    return filter_audit.interactions(filter_audit.failure_masks(documents, text_faults, repeat=16), labels, "ABCDE")

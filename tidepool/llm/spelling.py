@@ -2,12 +2,16 @@
 
 Letter pairs are ordered from rare to frequent.  The *prefix* of a word is its three rarest
 pairs (and any repeat of the third).  Its *pivots* are two pairs of the prefix that share no
-letter, chosen for the least total frequency by dynamic programming over their positions.
+letter.
 
-One edit can change only one of two disjoint pairs.  So of two words one edit apart, the one
-whose prefix ends earlier in the order has a pivot that the other one's prefix holds too,
-moved by one position at most.  Joining pivots with prefixes on pair, position and word
-length therefore finds every such pair of words; the edit distance then decides.
+One edit leaves a word whole either up to the first pivot or from the second one on.  So of
+two words one edit apart, the one whose prefix ends earlier in the order shares with the
+other a pair of that one's prefix together with everything before it, or everything behind
+it.  Joining these pieces by word length finds every such pair of words; letter counts and
+then the edit distance decide.
+
+The pivots are chosen by dynamic programming over the prefix for the fewest words that are
+likely to share their pieces, judged by how often each letter follows another.
 
 A word's form is its most frequent near word if that one is much more frequent.
 """
@@ -17,12 +21,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.line_dedup import letter_parity
 from tidepool.runtime import cut_lineage
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -30,15 +34,20 @@ UPPER_ASCII = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 MIN_LENGTH = 6
 MIN_COUNT = 5
 TIMES_MORE = 5
-# With a limit of one edit and grams of two letters, three grams hold two that are disjoint.
+# Of three different pairs of a word, two share no letter.
 PREFIX_GRAMS = 3
 
 
+def lower_ascii(text: str) -> str:
+    """``text`` with A-Z, and nothing else, in lower case."""
+    return text.lower() if text.isascii() else text.translate(UPPER_ASCII)
+
+
 def text_words(text: str) -> Counter:
     """Runs of Latin letters with A-Z in lower case, and how often each occurs."""
     words = Counter()
     for run, n in Counter(LETTERS.findall(text)).items():
-        words[run.lower() if run.isascii() else run.translate(UPPER_ASCII)] += n
+        words[lower_ascii(run)] += n
     return words
 
 
@@ -60,35 +69,50 @@ def word_counts(documents: DataFrame, min_length: int = MIN_LENGTH, min_count: i
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def pivots(prefix: list[tuple[int, int]]) -> tuple[int, int]:
-    """Positions of the two disjoint grams with the least total frequency among ``(position, frequency)``."""
-    prefix = sorted(prefix)
-    best, cheapest, ready = None, None, 0
-    for place, frequency in prefix:
-        # ``cheapest`` is the rarest gram that ends before this one starts.
-        while prefix[ready][0] <= place - 2:
-            cheapest = min(filter(None, (cheapest, prefix[ready][::-1])))
+def sharing(word: str, pairs: dict[str, int], letters: dict[str, int]) -> list[float]:
+    """For each pair of ``word``, about how many words are likely to begin with the word up to and with it."""
+    out, likely = [], letters[word[0]]
+    for i in range(len(word) - 1):
+        likely *= pairs[word[i:i + 2]] / letters[word[i]]
+        out.append(likely)
+    return out
+
+
+def pivots(prefix: list[int], before: list[float], behind: list[float]) -> tuple[int, int]:
+    """The two disjoint places of ``prefix`` with the least sum of ``before`` at the first and ``behind`` at the second."""
+    best, first, ready = None, None, 0
+    for place in prefix:
+        # ``first`` is the best pair among those that end before this one starts.
+        while prefix[ready] <= place - 2:
+            if first is None or before[prefix[ready]] < before[first]:
+                first = prefix[ready]
             ready += 1
-        if cheapest and (best is None or cheapest[0] + frequency < best[0]):
-            best = (cheapest[0] + frequency, cheapest[1], place)
-    return best[1:]
+        if first is not None and (best is None or before[first] + behind[place] < before[best[0]] + behind[best[1]]):
+            best = (first, place)
+    return best
 
 
-def gram_keys(frequency: dict[str, int]):
-    """For batches of words: the pivots and the prefix of each word as arrays of ``gram, place``."""
-    order = {gram: i for i, gram in enumerate(sorted(frequency, key=lambda gram: (frequency[gram], gram)))}
+def gram_pieces(pairs: dict[str, int]):
+    """For batches of words: ``sought``, the pieces at the pivots, and ``held``, those at all pairs of the prefix."""
+    order = {pair: i for i, pair in enumerate(sorted(pairs, key=lambda pair: (pairs[pair], pair)))}
+    backwards, starts, ends = Counter(), Counter(), Counter()
+    for (one, two), n in pairs.items():
+        backwards[two + one] += n
+        starts[one] += n
+        ends[two] += n
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen, prefixes = [], []
+            sought, held = [], []
             for word in batch["word"]:
-                ranks = [(order[word[i:i + 2]], i) for i in range(len(word) - 1)]
-                last = sorted(ranks)[PREFIX_GRAMS - 1][0]
-                prefix = [(i, frequency[word[i:i + 2]]) for rank, i in ranks if rank <= last]
-                grams = {i: {"gram": word[i:i + 2], "place": i} for i, _ in prefix}
-                chosen.append(list(itemgetter(*pivots(prefix))(grams)))
-                prefixes.append(list(grams.values()))
-            yield batch.assign(pivots=chosen, prefix=prefixes)
+                ranks = [order[word[i:i + 2]] for i in range(len(word) - 1)]
+                last = sorted(ranks)[PREFIX_GRAMS - 1]
+                prefix = [i for i, rank in enumerate(ranks) if rank <= last]
+                first, second = pivots(
+                    prefix, sharing(word, pairs, starts), sharing(word[::-1], backwards, ends)[::-1])
+                sought.append([f"<{word[:first + 2]}", f"{word[second:]}>"])
+                held.append([piece for i in prefix for piece in (f"<{word[:i + 2]}", f"{word[i:]}>")])
+            yield batch.assign(sought=sought, held=held)
 
     return run
 
@@ -99,24 +123,23 @@ def near_words(words: DataFrame) -> DataFrame:
     Words have four letters or more.
     """
     grams = words.select(F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("gram"))
+        F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("pair"))
     # At most the square of the alphabet, whatever the number of words.
-    frequency = {row["gram"]: row["n"] for row in grams.groupBy("gram").agg(F.count("*").alias("n")).collect()}
-    parts = "array<struct<gram:string,place:int>>"
-    keyed = cut_lineage(words.mapInPandas(gram_keys(frequency), f"word string, n long, pivots {parts}, prefix {parts}"), "word-grams")
+    pairs = {row["pair"]: row["n"] for row in grams.groupBy("pair").agg(F.count("*").alias("n")).collect()}
+    keyed = cut_lineage(words.mapInPandas(
+        gram_pieces(pairs), "word string, n long, sought array<string>, held array<string>"
+    ).withColumn("parity", letter_parity(F.col("word"))), "word-pieces")
     length = F.length("word")
-    # Where a pivot can stand in a word as long, one letter longer or one letter shorter.
-    moves = F.array(*(F.struct(F.lit(more).alias("more"), F.lit(move).alias("move"))
-                      for more, move in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    asked = keyed.select("word", "n", F.explode("pivots").alias("pivot")).select("*", F.explode(moves).alias("to")).select(
-        F.col("word").alias("a"), F.col("n").alias("n_a"),
-        F.xxhash64("pivot.gram", F.col("pivot.place") + F.col("to.move"), length + F.col("to.more")).alias("key"))
-    held = keyed.select("word", "n", F.explode("prefix").alias("part")).select(
-        F.col("word").alias("b"), F.col("n").alias("n_b"), F.xxhash64("part.gram", "part.place", length).alias("key"))
-    pairs = asked.join(held, (asked["key"] == held["key"]) & (F.levenshtein("a", "b", 1) == 1))
+    side = lambda x, lengths, pieces: keyed.select(
+        "*", F.explode(lengths).alias("length")).select("*", F.explode(pieces).alias("piece")).select(
+        F.col("word").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"),
+        F.xxhash64("piece", "length").alias("key"))
+    asked, held = side("a", F.array(length - 1, length, length + 1), "sought"), side("b", F.array(length), "held")
+    alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2
+    close = asked.join(held, (asked["key"] == held["key"]) & alike & (F.levenshtein("a", "b", 1) == 1))
     both = F.explode(F.array(*(F.struct(F.col(x).alias("word"), F.col(f"n_{x}").alias("n"), F.col(y).alias("near"),
                                         F.col(f"n_{y}").alias("near_n")) for x, y in ("ab", "ba"))))
-    return pairs.select(both.alias("pair")).select("pair.*").distinct()
+    return close.select(both.alias("pair")).select("pair.*").distinct()
 
 
 def roots(forms: DataFrame) -> DataFrame:
