@@ -90,7 +90,7 @@ def first_tries(faults: Callable[[str], int], cuts: list[tuple[str, int]], range
                 settled = end is None or again
                 masks.append(mask | repeat if again else mask)
                 texts.append(None if settled else text)
-                places.append(text_hash % ranges if settled else bisect_right(cuts, (text[:PREFIX], text_hash)))
+                places.append((text_hash + len(places)) % ranges if settled else bisect_right(cuts, (text[:PREFIX], text_hash)))
             yield batch.assign(mask=masks, text=texts, place=places)[["doc_id", "part", "mask", "text", "place"]]
 
     return run

@@ -34,6 +34,7 @@ UPPER_ASCII = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 MIN_LENGTH = 6
 MIN_COUNT = 5
 TIMES_MORE = 5
+WORDS_AT_ONCE = 200_000
 # Of three different pairs of a word, two share no letter.
 PREFIX_GRAMS = 3
 
@@ -54,16 +55,22 @@ def text_words(text: str) -> Counter:
 def word_counts(documents: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n`` of all words of at least ``min_length`` letters that occur ``min_count`` times in ``documents``.
 
-    A null text has no words.  Words are counted per batch first, so a very frequent word is
-    a few small rows in the shuffle.
+    A null text has no words.  Words are counted within each task first, at most about
+    ``WORDS_AT_ONCE`` at a time, so a very frequent word is a few small rows in the shuffle.
     """
 
+    def rows(total: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": list(total), "n": list(total.values())}).astype({"word": "str", "n": "int64"})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = Counter()
         for batch in batches:
-            total = Counter()
             for text in batch["text"]:
                 total.update({word: n for word, n in text_words(text).items() if len(word) >= min_length})
-            yield pd.DataFrame({"word": list(total), "n": list(total.values())}).astype({"word": "str", "n": "int64"})
+                if len(total) > WORDS_AT_ONCE:
+                    yield rows(total)
+                    total.clear()
+        yield rows(total)
 
     counts = documents.where(F.col("text").isNotNull()).select("text").mapInPandas(count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
