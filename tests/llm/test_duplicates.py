@@ -30,17 +30,21 @@ def test_repeated_lines_match_brute_force(spark):
     lines = ["".join(rng.choice("abcdef ") for _ in range(rng.randrange(30, 60))).strip().ljust(30, "q") for _ in range(12)]
     texts = ["\n".join(edited(rng.choice(lines), rng.randrange(4), rng) for _ in range(4)) for _ in range(40)]
     texts += ["short\nshort\n\n", "short", None, "", "\n\n", "x" * 50_000]
+    # One large group of near copies, not all of them near each other.
+    texts += [edited("many copies of this line differ a little", rng.randrange(5), rng) for _ in range(80)]
     rows = list(enumerate(texts))
-    found = {(r.doc_id, x.line_no) for r in line_dedup.line_report(
+    found = {(r.doc_id, x.line_no, x.first_doc_id) for r in line_dedup.line_report(
         spark.createDataFrame(rows, "doc_id long, text string")).collect() for x in r.repeats}
     seen, want = [], set()
     for doc, text in rows:
         for at, line in enumerate((text or "").split("\n")):
             line = line.strip(" ")
             if line:
-                if any(line == s or min(len(line), len(s)) >= 30 and abs(len(s) - len(line)) <= 2 and edits(line, s) <= 2 for s in seen):
-                    want.add((doc, at))
-                seen.append(line)
+                first = next((d for d, s in seen if line == s or min(len(line), len(s)) >= 30
+                              and abs(len(s) - len(line)) <= 2 and edits(line, s) <= 2), None)
+                if first is not None:
+                    want.add((doc, at, first))
+                seen.append((doc, line))
     assert found == want and len(want) > 40
 
 

@@ -9,8 +9,12 @@ Near lines are found without comparing pairs: a line cut into ``max_edits + 1``
 segments keeps at least one of them whole under ``max_edits`` edits.  Segments are
 indexed with the line length and their number; each line looks up the few of its own
 substrings that can equal a segment of a line as long or slightly shorter.  Candidates
-are verified in two steps: all letter counts at once, as bits of one number, then the
-edit distance limited to a band of diagonals.
+are verified in two steps: the counts of all letters and of all pairs of letters at once,
+as bits of two numbers, then the edit distance limited to a band of diagonals.
+
+Lines of a large group of near copies all share segments.  So each line is first compared
+with the earliest line under each of its segments only; after that, a line with a match is
+compared just with lines that come before the match.
 
 Documents that share an id and a text are treated as one and come out alike; null ids
 sort last.  A null text has no lines and stays null.
@@ -81,6 +85,14 @@ def letter_parity(line: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)))
 
 
+def pair_parity(line: Column) -> Column:
+    """The same for 64 classes of two neighbouring characters; an edit flips at most four bits."""
+    letters = F.split(line, "")
+    classes = F.zip_with(letters, F.slice(letters, 2, 2**31 - 1), lambda one, two: F.pmod(F.hash(one, two), F.lit(64)))
+    return F.aggregate(classes, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), pair)))
+
+
 def lines_with_partner(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``line_hash`` of every line that shares a segment with a different line; each line counts once, whatever its partners."""
     line, length = F.col("line"), F.col("length")
@@ -97,19 +109,52 @@ def lines_with_partner(documents: DataFrame, max_edits: int, min_length: int) ->
         for x, y in ((index, probe), (probe, index)))).distinct()
 
 
-def candidate_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``a, b``: hashes of different ``lines (line_hash, line)`` that share a segment and nearly all letter counts."""
+def line_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``hash, place``, the parities and the segment keys of ``lines (line_hash, place, line)``."""
     line, length = F.col("line"), F.length("line")
-    known = cut_lineage(lines.select(
-        F.col("line_hash").alias("hash"), letter_parity(line).alias("parity"),
-        F.array(*segment_keys(line, length, max_edits)).alias("index"),
-        F.array(*probe_keys(line, length, max_edits)).alias("probe")), "line-keys")
-    index = known.select(F.col("hash").alias("x"), F.col("parity").alias("parity_x"), F.explode("index").alias("key"))
-    probe = known.select(F.col("hash").alias("y"), F.col("parity").alias("parity_y"), F.explode("probe").alias("key"))
-    # Near copies of a long text share segments by the thousand; the letter counts tell most of them apart inside the join.
-    alike = F.bit_count(F.col("parity_x").bitwiseXOR(F.col("parity_y"))) <= 2 * max_edits
-    pairs = probe.join(index, (probe["key"] == index["key"]) & (F.col("x") != F.col("y")) & alike)
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return lines.select(
+        F.col("line_hash").alias("hash"), "place", letter_parity(line).alias("letters"), pair_parity(line).alias("pairs"),
+        F.array(*segment_keys(line, length, max_edits)).alias("index"), F.array(*probe_keys(line, length, max_edits)).alias("probe"))
+
+
+def _side(keys: DataFrame, kind: str, name: str) -> DataFrame:
+    """One row for each key of ``kind``, the line's columns as a struct ``name``."""
+    line = F.struct(*(c for c in keys.columns if c not in ("index", "probe")))
+    return keys.select(line.alias(name), F.explode(kind).alias("key"))
+
+
+def _alike(max_edits: int) -> Column:
+    """Whether ``x`` and ``y`` are different lines whose parities allow for ``max_edits`` edits."""
+    flips = lambda parity: F.bit_count(F.col(f"x.{parity}").bitwiseXOR(F.col(f"y.{parity}")))
+    return (F.col("x.hash") != F.col("y.hash")) & (flips("letters") <= 2 * max_edits) & (flips("pairs") <= 4 * max_edits)
+
+
+def pairs_with_first(keys: DataFrame, max_edits: int) -> DataFrame:
+    """``a, b``: each line, and the earliest line under each of its segments where the two may be near."""
+    found = []
+    for kind, other in (("index", "probe"), ("probe", "index")):
+        first = _side(keys, kind, "y").groupBy("key").agg(F.min_by("y", F.struct("y.place", "y.hash")).alias("y"))
+        found.append(_side(keys, other, "x").join(first, "key").where(_alike(max_edits) & (F.col("y.place") < F.col("x.place"))))
+    return found[0].union(found[1]).select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b")).distinct()
+
+
+def candidate_pairs(keys: DataFrame, max_edits: int) -> DataFrame:
+    """``a, b``: different lines that share a segment and may be near, if the earlier one comes before the ``match`` of the other."""
+    later_match = F.when(F.col("x.place") > F.col("y.place"), F.col("x.match")).otherwise(F.col("y.match"))
+    x, y = _side(keys, "probe", "x"), _side(keys, "index", "y")
+    pairs = x.join(y, (x["key"] == y["key"]) & _alike(max_edits) & (F.least("x.place", "y.place") < later_match))
+    return pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+
+
+def near_places(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """``line_hash, near_place``: for the later line of each pair within ``max_edits`` edits, the earliest place of the other."""
+    left, right = (lines.select(F.col("line_hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("place").alias(f"place_{x}"))
+                   for x in "ab")
+    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+    return close.select(
+        F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("line_hash"),
+        F.least("place_a", "place_b").alias("near_place"),
+    ).groupBy("line_hash").agg(F.min("near_place").alias("near_place"))
 
 
 def first_places(documents: DataFrame) -> DataFrame:
@@ -134,15 +179,13 @@ def near_lines(
     lines = cut_lineage(
         text_lines(documents).where(F.length("line") >= min_length)
         .withColumn("line_hash", F.xxhash64("line")).select(spot, "line")
-        .join(wanted.hint("merge"), "spot").distinct(), "line-texts")
-    left, right = (lines.select(F.col("line_hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("place").alias(f"place_{x}"))
-                   for x in "ab")
-    pairs = cut_lineage(candidate_pairs(lines, max_edits), "line-pairs")
-    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
-    return close.select(
-        F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("line_hash"),
-        F.least("place_a", "place_b").alias("near_place"),
-    ).groupBy("line_hash").agg(F.min("near_place").alias("near_place"))
+        .join(wanted.hint("merge"), "spot").drop("spot").distinct(), "line-texts")
+    keys = cut_lineage(line_keys(lines, max_edits), "line-keys")
+    matched = cut_lineage(near_places(pairs_with_first(keys, max_edits), lines, max_edits), "line-matches")
+    known = keys.join(matched.withColumnRenamed("line_hash", "hash"), "hash", "left").withColumn(
+        "match", F.coalesce("near_place", "place")).drop("near_place")
+    earlier = near_places(cut_lineage(candidate_pairs(known, max_edits), "line-pairs"), lines, max_edits)
+    return earlier.union(matched).groupBy("line_hash").agg(F.min("near_place").alias("near_place"))
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
