@@ -9,7 +9,7 @@ Near lines are found without comparing pairs: a line cut into ``max_edits + 1``
 segments keeps at least one of them whole under ``max_edits`` edits.  Segments are
 indexed with the line length and their number; each line looks up the few of its own
 substrings that can equal a segment of a line as long or slightly shorter.  Candidates
-are verified in two steps: the counts of all letters and of all pairs of letters at once,
+are verified in two steps: the counts of all letters and of all words at once,
 as bits of two numbers, then the edit distance limited to a band of diagonals.
 
 Lines of a large group of near copies all share segments.  So each line is first compared
@@ -85,12 +85,10 @@ def letter_parity(line: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)))
 
 
-def pair_parity(line: Column) -> Column:
-    """The same for 64 classes of two neighbouring characters; an edit flips at most four bits."""
-    letters = F.split(line, "")
-    classes = F.zip_with(letters, F.slice(letters, 2, 2**31 - 1), lambda one, two: F.pmod(F.hash(one, two), F.lit(64)))
-    return F.aggregate(classes, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), pair)))
+def word_parity(line: Column) -> Column:
+    """The same for 64 classes of words; an edit changes, joins or splits words and flips at most three bits."""
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64)))))
 
 
 def lines_with_partner(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -113,7 +111,7 @@ def line_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """``hash, place``, the parities and the segment keys of ``lines (line_hash, place, line)``."""
     line, length = F.col("line"), F.length("line")
     return lines.select(
-        F.col("line_hash").alias("hash"), "place", letter_parity(line).alias("letters"), pair_parity(line).alias("pairs"),
+        F.col("line_hash").alias("hash"), "place", letter_parity(line).alias("letters"), word_parity(line).alias("words"),
         F.array(*segment_keys(line, length, max_edits)).alias("index"), F.array(*probe_keys(line, length, max_edits)).alias("probe"))
 
 
@@ -126,7 +124,7 @@ def _side(keys: DataFrame, kind: str, name: str) -> DataFrame:
 def _alike(max_edits: int) -> Column:
     """Whether ``x`` and ``y`` are different lines whose parities allow for ``max_edits`` edits."""
     flips = lambda parity: F.bit_count(F.col(f"x.{parity}").bitwiseXOR(F.col(f"y.{parity}")))
-    return (F.col("x.hash") != F.col("y.hash")) & (flips("letters") <= 2 * max_edits) & (flips("pairs") <= 4 * max_edits)
+    return (F.col("x.hash") != F.col("y.hash")) & (flips("letters") <= 2 * max_edits) & (flips("words") <= 3 * max_edits)
 
 
 def pairs_with_first(keys: DataFrame, max_edits: int) -> DataFrame:
@@ -179,7 +177,7 @@ def near_lines(
     lines = cut_lineage(
         text_lines(documents).where(F.length("line") >= min_length)
         .withColumn("line_hash", F.xxhash64("line")).select(spot, "line")
-        .join(wanted.hint("merge"), "spot").drop("spot").distinct(), "line-texts")
+        .join(wanted, "spot").drop("spot").distinct(), "line-texts")
     keys = cut_lineage(line_keys(lines, max_edits), "line-keys")
     matched = cut_lineage(near_places(pairs_with_first(keys, max_edits), lines, max_edits), "line-matches")
     known = keys.join(matched.withColumnRenamed("line_hash", "hash"), "hash", "left").withColumn(
