@@ -357,21 +357,30 @@ def _event_block(events: DataFrame) -> Column:
     return range_block(events, F.col("ts_ms"))
 
 
-def row_history(events: DataFrame) -> DataFrame:
-    """Every row version with its validity interval; deletes close the version before them."""
+def numbered_events(events: DataFrame) -> DataFrame:
+    """``events`` with ``version`` (versions opened up to the event) and ``next_ms`` (time of the row's next event)."""
     e = events.withColumn("_opens", (F.col("op") != "d").cast("bigint"))
     e = ordered_scan(
         e, ["table_name", "id"], EVENT_ORDER, _event_block(e),
-        sums={"_version": "_opens"}, nxt=("_next", ["ts_ms"]),
+        sums={"version": "_opens"}, nxt=("_next", ["ts_ms"]),
     )
-    v = e.where(F.col("op") != "d")
-    return v.select(
-        "table_name", "id", F.col("_version").cast("int").alias("version"), "op",
-        F.col("ts_ms").alias("valid_from_ms"), F.col("_next.ts_ms").alias("valid_to_ms"),
-        F.to_json("after").alias("row_json"), F.col("_next.ts_ms").isNull().alias("is_current"),
+    return e.withColumn("next_ms", F.col("_next.ts_ms")).drop("_opens", "_next")
+
+
+def versions(numbered: DataFrame) -> DataFrame:
+    """Row versions from numbered events (with ``row_json``); deletes only close the version before them."""
+    return numbered.where(F.col("op") != "d").select(
+        "table_name", "id", F.col("version").cast("int").alias("version"), "op",
+        F.col("ts_ms").alias("valid_from_ms"), F.col("next_ms").alias("valid_to_ms"),
+        "row_json", F.col("next_ms").isNull().alias("is_current"),
     )
 
 
+def row_history(events: DataFrame) -> DataFrame:
+    """Every row version with its validity interval; deletes close the version before them."""
+    return versions(numbered_events(events).withColumn("row_json", F.to_json("after")))
+
+
 def table_growth_by_day(events: DataFrame) -> DataFrame:
     """Per source table and UTC day: events, rows added, rows removed, and rows live at the day's end.
 
@@ -506,3 +515,17 @@ def user_rows(state: DataFrame) -> DataFrame:
         E.as_string(get("remark")).alias("remark"),
         E.as_bigint(get("updated_at")).alias("updated_at_ms"),
     )
+
+
+def latest_users(events: DataFrame) -> DataFrame:
+    """Per user id the latest change event: ``seen``, its place in the order of events, and ``new``, the row's ``live, city, balance``."""
+    seen = F.struct(F.coalesce("ts_ms", F.lit(-(2**63))).alias("ts_ms"), "timestamp", "partition", "offset")
+    last = events.where(F.col("table_name") == "user_info").withColumn("seen", seen).groupBy("id").agg(
+        F.max("seen").alias("seen"), F.max_by(F.struct("op", F.to_json("after").alias("row_json")), "seen").alias("w"))
+    live = F.col("op") != "d"
+    get = lambda name: F.try_variant_get("r", f"$['{name}']", "variant")
+    typed = last.select("id", "seen", "w.op", F.parse_json("w.row_json").alias("r")).select(
+        "id", "seen", "op", get("city").alias("city"), get("balance").alias("balance"))
+    return typed.select("id", "seen", F.struct(
+        live.alias("live"), F.when(live, E.as_string(F.col("city"))).alias("city"),
+        F.when(live, _decimal_38_9(F.col("balance"))).alias("balance")).alias("new"))

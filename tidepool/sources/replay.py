@@ -14,6 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.runtime import fresh_folder
+from tidepool.sources.tables import KAFKA_RECORD, read_table
+
 
 def slice_bounds(df: DataFrame, order: str, n_slices: int) -> list[tuple[int, int]]:
     """``n_slices`` contiguous ``[lo, hi)`` ranges covering the order column (one small aggregate)."""
@@ -51,3 +54,13 @@ def read_slices(spark: SparkSession, folder: str, schema, files_per_batch: int |
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder)
+
+
+def replay_topic(spark: SparkSession, folder: str, run: Callable[[DataFrame], object], n_batches: int = 3) -> None:
+    """Run a streaming job over the topic table of ``folder`` in ``n_batches`` micro-batches, each partition in offset order.
+
+    ``run`` gets the stream and must use the same checkpoint every time; rows that share an offset are in one batch.
+    """
+    stage = fresh_folder(spark, "topic-slices")
+    replay_slices(read_table(spark, folder, "cdc_records"), "offset", stage, "cdc_records", n_batches,
+                  after_each=lambda: run(read_slices(spark, stage, KAFKA_RECORD)))

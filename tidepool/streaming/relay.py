@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import envelope as E
 from tidepool.operators import changes as C
+from tidepool.operators.offsets import partition_ranges, resume_offsets
 from tidepool.operators.windows import tumbling_count
 from tidepool.runtime import fresh_folder
 from tidepool.sources.kafka import topic_from_files
+from tidepool.sources.replay import replay_topic
+from tidepool.sources.tables import read_table
 from tidepool.streaming.sinks import read_batch_table, run_until_done, topic_folder
 
 
@@ -48,6 +51,11 @@ def as_topic_records(relay: DataFrame) -> DataFrame:
     )
 
 
+def from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records at or after their partition's ``start_offset``; all of a partition without one."""
+    return records.join(starts, "partition", "left").where("start_offset is null or offset >= start_offset")
+
+
 def run_relay(
     source: DataFrame,
     out: str,
@@ -56,24 +64,35 @@ def run_relay(
     print_kept: bool = False,
     trigger_interval: str | None = None,
     kafka: dict[str, str] | None = None,
+    starts: DataFrame | None = None,
 ):
     """Run the relay over a streaming Kafka-record frame; outputs under ``out``.
 
     ``out/relayed`` holds the published records, ``out/quarantine`` the set-aside
-    ones, ``out/branch_counts`` per-batch row counts of the printed and relayed
-    branches.  Each batch is parsed once; the derived columns are cached and
-    shared by every branch.  With ``kafka`` (``kafka.bootstrap.servers`` and
+    ones, ``out/progress`` what each batch has read and published per partition.
+    Each batch is parsed once; the derived columns are cached and shared by every
+    branch.
+
+    ``starts (partition, start_offset)`` takes over from another consumer: records
+    before a partition's start are left out.  It is read by the first batch only and
+    kept in ``out/start_offsets``, so a restart goes on from the relay's own progress
+    whatever the other consumer has committed since.  With ``kafka`` (``kafka.bootstrap.servers`` and
     ``topic`` options) the relayed records are also published to that topic as
     UTF-8 values without key, the source position in the headers.
     """
     ops = list(ops)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if starts is not None:
+            if batch_id == 0:
+                starts.select("partition", "start_offset").write.mode("overwrite").parquet(f"{out}/start_offsets")
+            batch = from_starts(batch, batch.sparkSession.read.parquet(f"{out}/start_offsets")).drop("start_offset")
         parsed = C.parsed(batch)
         keep = (F.col("outcome") == E.OK) & F.col("op").isin(ops)
         aside = F.col("outcome").isin(E.MALFORMED, E.NO_OP)
-        p = parsed.where(keep | aside).select(
-            "partition", "offset", F.when(keep, F.lit("kept")).otherwise(F.col("outcome")).alias("route"),
+        p = parsed.select(
+            "partition", "offset",
+            F.when(keep, F.lit("kept")).when(aside, F.col("outcome")).otherwise(F.lit("skipped")).alias("route"),
             F.when(keep, E.strip_members("env", ("source",))).alias("out_value"),
             F.when(keep & F.lit(print_kept), F.col("value_text")).alias("value_text"),
             F.when(aside, F.col("value")).alias("value"),
@@ -83,20 +102,18 @@ def run_relay(
             kept.select("partition", "offset", "out_value").write.mode("overwrite").parquet(
                 f"{out}/relayed/batch_id={batch_id}"
             )
-            p.where(F.col("route") != "kept").select(
+            p.where(~F.col("route").isin("kept", "skipped")).select(
                 "partition", "offset", F.col("route").alias("reason"), "value"
             ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
             if kafka:
                 as_topic_records(kept).write.format("kafka").options(**kafka).save()
-            printed = kept.select(F.lit("printed").alias("branch"), "partition", "offset")
-            sent = kept.where(F.col("out_value").isNotNull()).select(
-                F.lit("relayed").alias("branch"), "partition", "offset"
-            )
-            printed.unionByName(sent).groupBy("branch").agg(
-                F.count(F.lit(1)).alias("n"), F.count_distinct("partition", "offset").alias("n_distinct_positions")
-            ).write.mode("overwrite").parquet(f"{out}/branch_counts/batch_id={batch_id}")
             if print_kept:
                 kept.select("value_text").foreach(lambda row: print(row.value_text))  # each executor prints its own rows
+            # Last, so that a batch is reported only when all its outputs are written.
+            p.groupBy("partition").agg(
+                F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"),
+                F.count("*").alias("n_read"), F.count_if(F.col("route") == "kept").alias("n_published"),
+            ).write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
         finally:
             p.unpersist()
 
@@ -154,3 +171,23 @@ def kafka_value_write(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = fresh_folder(spark, "topic-out"), fresh_folder(spark, "topic-chk")
     topic_folder(msgs, out, chk)
     return spark.read.schema(msgs.schema).parquet(out)
+
+
+def cdc_relay_takeover(spark: SparkSession, folder: str, group_id: str = "tt", topic: str = "kafka_cdc") -> DataFrame:
+    """What the relay publishes when it takes over from a stopped consumer group at the group's committed offsets."""
+    starts = resume_offsets(read_table(spark, folder, "consumer_offsets"), read_table(spark, folder, "cdc_records"), group_id, topic)
+    out, chk = fresh_folder(spark, "takeover-out"), fresh_folder(spark, "takeover-chk")
+    run_relay(topic_from_files(spark, folder).where(F.col("topic") == topic), out, chk, starts=starts)
+    published = read_batch_table(spark, f"{out}/relayed").dropDuplicates(["partition", "offset"])
+    return published.join(spark.read.parquet(f"{out}/start_offsets"), "partition", "left").select(
+        "partition", "offset", "start_offset", "out_value")
+
+
+def cdc_relay_lag(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
+    """Per micro-batch and partition: the offsets read, the records published and how many offsets are still unread."""
+    out, chk = fresh_folder(spark, "relay-out"), fresh_folder(spark, "relay-chk")
+    replay_topic(spark, folder, lambda source: run_relay(source, out, chk), n_batches)
+    ends = partition_ranges(read_table(spark, folder, "cdc_records")).groupBy("partition").agg(F.max("end_offset").alias("end"))
+    return read_batch_table(spark, f"{out}/progress").join(ends, "partition").select(
+        F.col("batch_id").cast("long").alias("batch_id"), "partition", "start_offset", "end_offset", "n_read", "n_published",
+        (F.col("end") - F.col("end_offset")).alias("lag"))
