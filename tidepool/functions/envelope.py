@@ -7,8 +7,10 @@ The value is parsed once into ``MAP<STRING, VARIANT>``:
 * a map keeps every top-level member, unknown ones and JSON nulls included, in
   input order; a repeated member name is kept twice and a lookup returns the
   first one, so "first op wins";
-* a ``VARIANT`` keeps numbers exactly (decimals up to 38 digits) and nested
-  objects whole, so writing the map back changes no value;
+* a ``VARIANT`` keeps nested objects whole and most numbers exactly.  Those it
+  would change (``1.10``, ``1e3``, over 38 digits) are held as marked strings
+  with their own text, which ``json_text`` writes back as numbers, so writing
+  the map back changes no value;
 * anything that is not one JSON object (empty, truncated, an array, a trailing
   comma) parses to NULL; text after one complete object is ignored.
 
@@ -30,6 +32,17 @@ MALFORMED = "malformed"
 NO_OP = "no_op"
 
 
+# Encloses the text of a number that a VARIANT would change: a code point that Unicode sets aside for internal use.
+MARK = "\ufdd0"
+# A number with an exponent, with a zero at the end of its decimals, or with more than 38 digits.
+UNUSUAL_NUMBER = r"[:,\[]\s*-?[0-9]+(?:\.[0-9]*0(?![0-9])|(?:\.[0-9]+)?[eE])|[0-9][0-9.]{38}"
+PLAIN_NUMBER = r"-?(?![0-9.]{39})[0-9]++(?:\.[0-9]++(?<!0))?+(?![0-9.eE])"
+# From the end of the last match: whatever is not an unusual number, whole strings included, then one such number.
+NEXT_UNUSUAL = (
+    r"\G((?:[^\"0-9-]++|\"(?:[^\"\\]++|\\.)*+\"|" + PLAIN_NUMBER + r")*+)(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -39,12 +52,24 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(_c(value).cast("string"))
 
 
+def mark_numbers(text: Column | str) -> Column:
+    """JSON text with every number that a VARIANT would change enclosed as a marked string; most texts stay as they are."""
+    text = _c(text)
+    marked = F.regexp_replace(text, F.lit(NEXT_UNUSUAL), F.lit(f'$1"{MARK}$2{MARK}"'))
+    return F.when(text.rlike(UNUSUAL_NUMBER), marked).otherwise(text)
+
+
+def json_text(value: Column | str) -> Column:
+    """A VARIANT, or a map of them, as JSON text, with marked numbers written as they came."""
+    return F.replace(F.replace(F.to_json(_c(value)), F.lit(f'"{MARK}'), F.lit("")), F.lit(f'{MARK}"'), F.lit(""))
+
+
 def parse_envelope(text: Column | str) -> Column:
     """Text to ``MAP<STRING,VARIANT>``; NULL unless the text starts with one JSON object.
 
     Single-quoted names and bare ``NaN`` or ``Infinity`` are not JSON.
     """
-    return F.from_json(_c(text), ENVELOPE_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.from_json(mark_numbers(text), ENVELOPE_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def member(env: Column | str, name: str) -> Column:
@@ -59,7 +84,14 @@ def variant_kind(v: Column) -> Column:
 
 def as_string(v: Column) -> Column:
     """A VARIANT holding a JSON string, as text; NULL for every other kind."""
-    return F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    text = F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(~text.startswith(MARK), text)
+
+
+def marked_number(v: Column) -> Column:
+    """The text of a number held as a marked string; NULL for everything else."""
+    text = F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(text.startswith(MARK), F.replace(text, F.lit(MARK), F.lit("")))
 
 
 def as_bigint(v: Column) -> Column:
@@ -77,8 +109,8 @@ def as_text(v: Column) -> Column:
     kind = variant_kind(v)
     return (
         F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
+        .when(kind == "STRING", F.replace(F.try_variant_get(v, "$", "string"), F.lit(MARK), F.lit("")))
+        .otherwise(json_text(v))
     )
 
 
@@ -123,7 +155,7 @@ def strip_members(env: Column | str, names: tuple[str, ...] = ("source",)) -> Co
     same names stay.
     """
     drop = F.array(*[F.lit(n) for n in names])
-    return F.to_json(F.map_filter(_c(env), lambda k, v: ~F.array_contains(drop, k)))
+    return json_text(F.map_filter(_c(env), lambda k, v: ~F.array_contains(drop, k)))
 
 
 def member_names(env: Column | str) -> Column:
@@ -151,9 +183,3 @@ def table_name(env: Column | str) -> Column:
 def ts_ms(env: Column | str) -> Column:
     """Top-level ``ts_ms`` when it is a JSON integer, else NULL."""
     return as_bigint(member(env, "ts_ms"))
-
-
-def image_json(env: Column | str, name: str = "after") -> Column:
-    """A top-level image (``after``/``before``) written back as JSON text, NULL if absent or null."""
-    v = member(env, name)
-    return F.when(v.isNotNull() & (variant_kind(v) != "VOID"), F.to_json(v))

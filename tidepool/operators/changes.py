@@ -58,6 +58,8 @@ def parsed(df: DataFrame) -> DataFrame:
     never inlined into later filters, so each value is parsed exactly once even
     when the plan filters on members of the envelope.
     """
+    # An object that names a nested member twice is still one JSON object.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = decoded(spread_for_cpu(df)).withColumn("env", F.explode(F.array(E.parse_envelope("value_text"))))
     return d.withColumn("outcome", E.outcome("value", "env")).withColumn("op", E.op_of("env"))
 
@@ -162,6 +164,21 @@ def late_records(df: DataFrame, delay_seconds: float = 3.0) -> DataFrame:
     return late.select("partition", "offset", "timestamp", lateness.alias("lateness_ms"))
 
 
+def offset_gaps(df: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets missing between its first and last record, and the runs they form."""
+    keys = ["topic", "partition"]
+    d = once_per_position(df.select(*POSITION))
+    d = neighbours(d, keys, "offset", _offset_block(df), ["offset"], prev="_prev")
+    missing = F.col("offset") - F.col("_prev.offset") - 1
+    gap = F.when(missing > 0, missing)
+    return d.groupBy(*keys).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("n_positions"),
+        F.coalesce(F.sum(gap), F.lit(0)).alias("n_missing"), F.count(gap).alias("n_gaps"),
+        F.min(F.when(missing > 0, F.col("_prev.offset") + 1)).alias("first_missing"),
+        F.coalesce(F.max(gap), F.lit(0)).alias("largest_gap"),
+    )
+
+
 def tombstone_pairs(df: DataFrame) -> DataFrame:
     """For each tombstone, the previous record of its key in the partition and whether it is a delete."""
     p = parsed(df).select(
@@ -345,7 +362,7 @@ def current_state(events: DataFrame) -> DataFrame:
     """Latest event per (table_name, id) by ts_ms, Kafka time, partition, offset; deletes drop the row."""
     last = events.groupBy("table_name", "id").agg(
         F.max(F.struct(F.coalesce("ts_ms", F.lit(-(2**63))).alias("k"), "timestamp", "partition", "offset", "op",
-                       F.to_json("after").alias("row_json"), "ts_ms")).alias("w")
+                       E.json_text("after").alias("row_json"), "ts_ms")).alias("w")
     )
     return last.where(F.col("w.op") != "d").select(
         "table_name", "id", F.col("w.row_json").alias("row_json"), F.col("w.op").alias("last_op"),
@@ -378,7 +395,7 @@ def versions(numbered: DataFrame) -> DataFrame:
 
 def row_history(events: DataFrame) -> DataFrame:
     """Every row version with its validity interval; deletes close the version before them."""
-    return versions(numbered_events(events).withColumn("row_json", F.to_json("after")))
+    return versions(numbered_events(events).withColumn("row_json", E.json_text("after")))
 
 
 def table_growth_by_day(events: DataFrame) -> DataFrame:
@@ -416,14 +433,14 @@ def invalid_transitions(events: DataFrame) -> DataFrame:
 def _same_json(x: Column, y: Column) -> Column:
     """Whether two JSON values are equal, numbers by value.
 
-    Exact numbers are written without trailing zeros, so equal ones have equal texts; a number
-    with an exponent is a double and is compared as one.
+    Plain numbers are written without trailing zeros, so equal ones have equal texts; others are
+    compared as decimals where those hold them.
     """
-    kx, ky = E.variant_kind(x), E.variant_kind(y)
-    is_num = lambda k: k.startswith("DECIMAL") | k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
-    with_double = is_num(kx) & is_num(ky) & ((kx == "DOUBLE") | (ky == "DOUBLE"))
-    as_double = F.try_variant_get(x, "$", "double") == F.try_variant_get(y, "$", "double")
-    return F.when(with_double, as_double).otherwise(F.to_json(x) == F.to_json(y))
+    number = lambda v: F.coalesce(E.marked_number(v), F.when(
+        E.variant_kind(v).startswith("DECIMAL") | E.variant_kind(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE"), F.to_json(v)))
+    unusual = F.coalesce(E.marked_number(x), E.marked_number(y)).isNotNull() | (E.variant_kind(x) == "DOUBLE") | (E.variant_kind(y) == "DOUBLE")
+    as_decimal = number(x).try_cast("decimal(38,10)") == number(y).try_cast("decimal(38,10)")
+    return F.when(unusual, F.coalesce(as_decimal, number(x) == number(y), F.lit(False))).otherwise(F.to_json(x) == F.to_json(y))
 
 
 def update_changed_fields(df: DataFrame) -> DataFrame:
@@ -449,6 +466,16 @@ def update_changed_fields(df: DataFrame) -> DataFrame:
     return p.select("partition", "offset", "table_name", "id", "changed", F.size("changed").alias("n_changed"))
 
 
+def device_readings(df: DataFrame) -> DataFrame:
+    """Readings of ``device_flowdata`` rows: ``id, device_id, up_bytes, down_bytes, collected_at`` (epoch ms), all valid."""
+    p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*VERSION_OPS))
+    number = lambda name: E.as_bigint(E.path_variant("env", f"after.{name}")).alias(name)
+    p = p.where(E.table_name("env") == "device_flowdata").select(
+        number("id"), E.as_string(E.path_variant("env", "after.device_id")).alias("device_id"),
+        number("up_bytes"), number("down_bytes"), number("collected_at"))
+    return p.dropna().where(F.col("collected_at").between(0, LAST_MS))
+
+
 def device_flow_hourly(df: DataFrame) -> DataFrame:
     p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*VERSION_OPS))
     p = p.where(E.table_name("env") == "device_flowdata")
@@ -488,21 +515,21 @@ def _decimal_38_9(v: Column) -> Column:
     number_text = F.when(
         kind.startswith("DECIMAL") | kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.to_json(v)
     )
-    text = F.coalesce(number_text, E.as_string(v))
+    with_exponent = F.when(E.marked_number(v).rlike("[eE]"), E.marked_number(v))
+    text = F.coalesce(number_text, E.marked_number(v), E.as_string(v))
     shaped = text.rlike(DECIMAL_PATTERN)
     frac = F.regexp_extract(text, r"\.([0-9]*?)0*$", 1)
     whole = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1), r"^0+(?=.)", "")
     fits = shaped & (F.length(frac) <= 9) & (F.length(whole) <= 29)
-    # A number with an exponent is a double; it counts when nine decimals hold its whole value.
-    double = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double"))
-    whole_value = double.cast("string").try_cast("decimal(38,9)")
-    return F.when(fits, text.try_cast("decimal(38,9)")).when(whole_value.cast("double") == double, whole_value)
+    # A number with an exponent counts when nine decimals hold its whole value.
+    nine, more = with_exponent.try_cast("decimal(38,9)"), with_exponent.try_cast("decimal(38,20)")
+    return F.when(fits, text.try_cast("decimal(38,9)")).when(more.isNull() | (nine.try_cast("decimal(38,20)") == more), nine)
 
 
 def user_rows(state: DataFrame) -> DataFrame:
     """Typed ``user_info`` rows from current-state rows (``row_json`` holds the after image)."""
     u = state.where(F.col("table_name") == "user_info").select(
-        "id", F.parse_json("row_json").alias("r")
+        "id", F.parse_json(E.mark_numbers("row_json")).alias("r")
     )
     get = lambda name: F.try_variant_get(F.col("r"), f"$['{name}']", "variant")
     return u.select(
@@ -521,10 +548,10 @@ def latest_users(events: DataFrame) -> DataFrame:
     """Per user id the latest change event: ``seen``, its place in the order of events, and ``new``, the row's ``live, city, balance``."""
     seen = F.struct(F.coalesce("ts_ms", F.lit(-(2**63))).alias("ts_ms"), "timestamp", "partition", "offset")
     last = events.where(F.col("table_name") == "user_info").withColumn("seen", seen).groupBy("id").agg(
-        F.max("seen").alias("seen"), F.max_by(F.struct("op", F.to_json("after").alias("row_json")), "seen").alias("w"))
+        F.max("seen").alias("seen"), F.max_by(F.struct("op", E.json_text("after").alias("row_json")), "seen").alias("w"))
     live = F.col("op") != "d"
     get = lambda name: F.try_variant_get("r", f"$['{name}']", "variant")
-    typed = last.select("id", "seen", "w.op", F.parse_json("w.row_json").alias("r")).select(
+    typed = last.select("id", "seen", "w.op", F.parse_json(E.mark_numbers("w.row_json")).alias("r")).select(
         "id", "seen", "op", get("city").alias("city"), get("balance").alias("balance"))
     return typed.select("id", "seen", F.struct(
         live.alias("live"), F.when(live, E.as_string(F.col("city"))).alias("city"),

@@ -65,6 +65,11 @@ def cdc_late_records(spark: SparkSession, folder: str, delay_seconds: float = 3.
     return C.late_records(records(spark, folder), delay_seconds)
 
 
+def cdc_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Records lost between topic and table, seen as offsets missing inside each partition."""
+    return C.offset_gaps(records(spark, folder))
+
+
 def cdc_tombstone_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return C.tombstone_pairs(records(spark, folder))
 
@@ -185,6 +190,15 @@ select "partition", "offset", "timestamp",
 from m where "timestamp" < prior_max - interval 3 seconds
 """
 
+OFFSET_GAPS_SQL = """
+with pos as (select distinct topic, "partition", "offset" from cdc_records),
+g as (select *, lag("offset") over (partition by topic, "partition" order by "offset") as prev from pos)
+select topic, "partition", min("offset") as first_offset, max("offset") as last_offset, count(*) as n_positions,
+       cast(coalesce(sum("offset" - prev - 1), 0) as bigint) as n_missing, count(*) filter ("offset" > prev + 1) as n_gaps,
+       min(prev + 1) filter ("offset" > prev + 1) as first_missing, coalesce(max("offset" - prev - 1), 0) as largest_gap
+from g group by all
+"""
+
 COMPACTED_VIEW_SQL = """
 with last as (
   select "partition", key, max("offset") as "offset" from cdc_records group by "partition", key

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.envelope import json_text
 from tidepool.operators import changes as C
 from tidepool.streaming.sinks import run_until_done
 
@@ -40,7 +41,7 @@ def merge_current_state(source: DataFrame, state: str, checkpoint: str, trigger_
     """Merge a streaming Kafka-record frame of change events into the versioned state under ``state``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        events = C.change_events(batch, once=False).withColumn("row_json", F.to_json("after"))
+        events = C.change_events(batch, once=False).withColumn("row_json", json_text("after"))
         fresh = _latest(events)
         prev = _version(batch.sparkSession, state, batch_id - 1)
         merged = _latest(prev.unionByName(fresh).select("table_name", "id", "ts_ms", "timestamp", "partition",

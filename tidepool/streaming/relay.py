@@ -50,6 +50,9 @@ def as_topic_records(relay: DataFrame) -> DataFrame:
         F.lit(None).cast("binary").alias("key"), F.encode("out_value", "UTF-8").alias("value"), headers.alias("headers")
     )
 
+# What the relay writes to its output topic.
+TOPIC_MESSAGE = "key binary, value binary, headers array<struct<key:string,value:binary>>"
+
 
 def from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's ``start_offset``; all of a partition without one."""
@@ -173,6 +176,16 @@ def kafka_value_write(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(msgs.schema).parquet(out)
 
 
+def publish(source: DataFrame, topic: str, checkpoint: str, trigger_interval: str | None = None):
+    """Relay a stream into a topic folder whose commit log other streams can follow."""
+    return topic_folder(as_topic_records(relayed(C.parsed(source))), topic, checkpoint, trigger_interval)
+
+
+def follow(spark: SparkSession, topic: str) -> DataFrame:
+    """A published topic folder as a stream; it holds committed batches only."""
+    return spark.readStream.schema(TOPIC_MESSAGE).parquet(topic)
+
+
 def cdc_relay_takeover(spark: SparkSession, folder: str, group_id: str = "tt", topic: str = "kafka_cdc") -> DataFrame:
     """What the relay publishes when it takes over from a stopped consumer group at the group's committed offsets."""
     starts = resume_offsets(read_table(spark, folder, "consumer_offsets"), read_table(spark, folder, "cdc_records"), group_id, topic)
