@@ -34,6 +34,8 @@ STRIDE = 32
 BLOCK_WINDOWS = 64
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A text that is one token of its own, with the id after those of the merge ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -43,8 +45,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer whose merge ranks are the lines of a ``.tiktoken`` file."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("pack", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("pack", pat_str=SPLIT, special_tokens={END_OF_TEXT: len(merges)}, mergeable_ranks=merges)
 
 
 @lru_cache(maxsize=1)
@@ -138,7 +140,7 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, size: int = 204
         for batch in batches:
             for doc_id, text, part in batch.itertuples(index=False):
                 stream = stream or Stream(size, int(part) << 33, sentence_ends(ranks.value))
-                ids = codec.encode_ordinary(text or "")
+                ids = codec.encode(text or "", allowed_special="all")
                 stream.add(None if pd.isna(doc_id) else int(doc_id), np.array([*ids, END], "<u4"))
                 if stream.waiting >= BLOCK_WINDOWS * size:
                     yield stream.pack(last=False)
