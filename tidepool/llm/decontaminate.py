@@ -6,15 +6,18 @@ hits when a word there was replaced.  Benchmark seeds are joined with the seeds
 every document position, and each hit is verified along its alignment:
 
 * an overlap is ``WINDOW`` aligned tokens of which at least ``EQUAL`` are equal;
-* a benchmark item shorter than that must occur whole and unchanged;
-* items with fewer tokens than the longest mask are too short to match anything.
+* an item shorter than that must occur whole, with replaced words in the same proportion:
+  one in 7 to 12 tokens, none in fewer.
 
-The two masks hit every such overlap, wherever its replaced words are.  Documents
-or items with a null or empty text have no tokens and match nothing.
+The two masks hit every such overlap of a longer item, wherever its replaced words are.
+Shorter items are found by their first seven tokens, of which each mask ignores another
+third, or by all of their tokens.  An item of one word matches every document with that word.
+Documents or items with a null or empty text have no tokens and match nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +25,13 @@ from pyspark.sql import functions as F
 
 from tidepool.runtime import cut_lineage
 
-MASKS = ("11100101", "1101101")
-SPAN = max(map(len, MASKS))
 WINDOW = 13
 EQUAL = 11
+ANYWHERE = ("11100101", "1101101")
+AT_START = ("0011111", "1100111", "1111000")
+# The shortest item in which one word may be replaced.
+TOLERANT = -(-WINDOW // (WINDOW - EQUAL))
+MASKS = (*ANYWHERE, *AT_START, *("1" * n for n in range(1, TOLERANT)))
 # Benchmark seeds sent to every task at once; a larger benchmark is matched in several passes.
 SEEDS_PER_PASS = 1_000_000
 
@@ -35,19 +41,25 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def seeds(words: Column, at: Column) -> Column:
-    """One hash per mask for the tokens that start at ``at``; a mask reaching past the end gives null."""
-    return F.array(*(
-        F.when(at + len(mask) <= F.size(words),
-               F.xxhash64(F.lit(number), *(F.get(words, at + i) for i, bit in enumerate(mask) if bit == "1")))
-        for number, mask in enumerate(MASKS)))
+def with_seeds(texts: DataFrame, masks: Iterable[int]) -> DataFrame:
+    """``texts (..., words)`` with one row per position ``at`` and number of a ``mask`` that fits there: its ``seed``."""
+    masks = sorted(masks)
+    last = F.size("words") - min(len(MASKS[m]) for m in masks)
+    at = texts.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    seeds = F.array(*(F.struct(F.lit(m).alias("mask"), F.when(F.col("at") + len(MASKS[m]) <= F.size("words"), F.xxhash64(
+        F.lit(m), *(F.get("words", F.col("at") + i) for i, bit in enumerate(MASKS[m]) if bit == "1"))).alias("seed"))
+        for m in masks))
+    return at.withColumn("_seed", F.explode(seeds)).where("_seed.seed is not null").select("*", "_seed.*").drop("_seed")
 
 
-def with_seeds(texts: DataFrame) -> DataFrame:
-    """``texts (..., words)`` with one row per position ``at`` and mask: its ``seed``."""
-    last = F.size("words") - min(map(len, MASKS))
-    at = texts.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    return at.withColumn("seed", F.explode(seeds(F.col("words"), F.col("at")))).where("seed is not null")
+def item_seeds(items: DataFrame) -> DataFrame:
+    """``seed, mask, whole, item_hash, item_at`` of benchmark items; ``whole`` seeds hold all tokens of their item."""
+    n, mask = F.size("words"), F.col("mask")
+    first_whole = len(ANYWHERE) + len(AT_START)
+    wanted = F.when(n >= WINDOW, mask < len(ANYWHERE)).when(F.col("at") > 0, False).when(
+        n >= TOLERANT, mask.between(len(ANYWHERE), first_whole - 1)).otherwise(mask == first_whole - 1 + n)
+    return with_seeds(items.withColumnRenamed("item_words", "words"), range(len(MASKS))).where(wanted).select(
+        "seed", "mask", (mask >= first_whole).alias("whole"), "item_hash", F.col("at").alias("item_at"))
 
 
 def equal_tokens(document: Column, item: Column, shift: Column) -> Column:
@@ -67,16 +79,19 @@ def most_equal(equal: Column) -> Column:
 
 def seed_hits(words: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, text_hash, item_hash, shift``: alignments under which a document and an item share a seed."""
-    known = cut_lineage(
-        with_seeds(items.withColumnRenamed("item_words", "words"))
-        .select("seed", "item_hash", F.col("at").alias("item_at")), "benchmark-seeds")
-    passes = max(1, -(-known.count() // SEEDS_PER_PASS))
-    positions = with_seeds(words).select("doc_id", "text_hash", "at", "seed")
+    known = cut_lineage(item_seeds(items), "benchmark-seeds")
+    # Documents get only the seeds of masks that the benchmark needs.
+    counts = {row["mask"]: row["count"] for row in known.groupBy("mask").count().collect()}
+    passes = max(1, -(-sum(counts.values()) // SEEDS_PER_PASS))
+    positions = with_seeds(words, counts or range(len(ANYWHERE))).select("doc_id", "text_hash", "at", "seed")
+    shift = F.col("at") - F.col("item_at")
     hits = [
-        positions.join(F.broadcast(known.where(F.pmod("seed", F.lit(passes)) == k)), "seed")
-        .select("doc_id", "text_hash", "item_hash", (F.col("at") - F.col("item_at")).alias("shift"))
+        positions.join(F.broadcast(known.where(F.pmod("seed", F.lit(passes)) == k).drop("mask")), "seed")
+        .select("doc_id", "text_hash", "item_hash", shift.alias("shift"), F.when(~F.col("whole"), shift).alias("place"))
         for k in range(passes)]
-    return cut_lineage(reduce(DataFrame.union, hits).distinct(), "benchmark-hits")
+    # One place is enough for an item that is found by all of its tokens.
+    return cut_lineage(reduce(DataFrame.union, hits).groupBy("doc_id", "text_hash", "item_hash", "place").agg(
+        F.min("shift").alias("shift")).drop("place"), "benchmark-hits")
 
 
 def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,7 +101,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text_hash`` (XXH64 of the text) tells apart documents that share an id.
     """
     named = benchmark.select("item_id", tokens(F.col("text")).alias("item_words")).where(
-        F.size("item_words") >= SPAN).withColumn("item_hash", F.xxhash64("item_words"))
+        F.size("item_words") > 0).withColumn("item_hash", F.xxhash64("item_words"))
     # Items with equal words are matched once and get their own ids back at the end.
     items = named.groupBy("item_hash").agg(F.first("item_words").alias("item_words"))
     words = documents.select(
@@ -94,10 +109,12 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = seed_hits(words, items)
     both = hits.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}).join(
         words, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))).join(items, "item_hash")
-    scored = both.select("doc_id", "text_hash", "item_hash", equal_tokens(
+    n = F.size("item_words")
+    inside = (n >= WINDOW) | ((F.col("shift") >= 0) & (F.col("shift") + n <= F.size("words")))
+    scored = both.where(inside).select("doc_id", "text_hash", "item_hash", equal_tokens(
         F.col("words"), F.col("item_words"), F.col("shift")).alias("equal"))
-    # A short item has to be equal in every place.
-    enough = F.when(F.size("equal") < WINDOW, F.size("equal")).otherwise(EQUAL)
+    size = F.least(F.size("equal"), F.lit(WINDOW))
+    enough = size - F.floor(size * (WINDOW - EQUAL) / WINDOW)
     best = scored.where(most_equal(F.col("equal")) >= enough).groupBy("doc_id", "text_hash", "item_hash").agg(
         F.max(F.aggregate("equal", F.lit(0), lambda total, x: total + x)).alias("equal_tokens"))
     return best.join(named, "item_hash").select("doc_id", "text_hash", "item_id", "equal_tokens")
