@@ -106,3 +106,27 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, replaced):
     assert found == {(doc, 1) for doc, _ in rows}
     left = decontaminate.remove_contaminated(documents, items)
     assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == {doc for doc, _ in clean}
+
+
+def overlaps_plainly(words, item):
+    """Whether a text holds an item, or 13 words of a longer one, with at most two words in 13 replaced."""
+    if len(item) < 13:
+        return any(13 * sum(a != b for a, b in zip(item, words[s:s + len(item)])) <= 2 * len(item)
+                   for s in range(len(words) - len(item) + 1))
+    same = lambda i, s: 0 <= i + s < len(words) and words[i + s] == item[i]
+    return any(sum(same(i, s) for i in range(at, at + 13)) >= 11
+               for at in range(len(item) - 12) for s in range(-len(item), len(words)))
+
+
+def test_benchmark_items_of_every_length_match_brute_force(spark):
+    rng = random.Random(3)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") * 2
+    items = {n: [word() for _ in range(n)] for n in range(1, 24)}
+    texts = []
+    for item in list(items.values()) * 6:
+        held = [word() if rng.random() < 0.12 else w for w in item]
+        texts.append([word() for _ in range(rng.randrange(4))] + held[rng.randrange(2) * rng.randrange(3):] + [word() for _ in range(rng.randrange(4))])
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.overlaps(documents, benchmark).collect()}
+    assert found == {(i, n) for i, t in enumerate(texts) for n, item in items.items() if overlaps_plainly(t, item)}

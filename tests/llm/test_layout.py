@@ -1,6 +1,7 @@
 """Sharding, packing, search and page extraction: laws, exact round trips and brute force."""
 
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tidepool.llm import extraction, packing, sharding, topk
 
-TEXTS = [None, "", "One sentence. Another one!\n", "word " * 9_000, "x" * 5_000, "naïve 日本語 🙂", "  \n\n  "]
+TEXTS = [None, "", "One sentence. Another one!\n", "word " * 9_000, "x" * 5_000, "naïve 日本語 🙂", "  \n\n  ", "a<|endoftext|> b <|endoftext|>"]
 
 
 def test_shards_are_balanced_and_slots_gapless(spark):
@@ -118,3 +119,25 @@ def test_frame_text_that_varies_is_left_out(spark):
     page = ("<body><div>{0} May</div><div>By Writer {0}</div><div><h1>Title {0}</h1></div><div><p>Story {0} is long enough.</p>"
             "<p>It ends.</p></div><div><a href='/'>Story {0} of another day</a> <a href='/'>More</a></div></body>")
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Story {i} is long enough. It ends." for i in range(4)]
+
+
+@pytest.mark.parametrize("part", [
+    "<p class='ad'>Buy now.</p>", "<form action='/'><h3>Sign up</h3><p>Your name.</p><input></form>",
+    "<div class='notice'><h3>Notice</h3><p>We moved.</p></div>", "<div class=comments><h2>12 comments</h2><p>{}</p></div>".format("So nice. " * 40)])
+def test_parts_inside_an_article_that_are_not_its_text(spark, part):
+    # Made-up page, the only one of its host.
+    assert texts_of(spark, [f"<article><h1>Head</h1><p>Body text.</p>{part}<p>It ends.</p></article>"]) == ["Head Body text. It ends."]
+
+
+def test_quotes_inside_unquoted_values_and_tags_without_end(spark):
+    pages = ["<article><p title=it's>Body text.</p><p>It's here.</p></article>", "<article><p>Body text.</p><p title='cut"]
+    assert texts_of(spark, pages) == ["Body text. It's here.", "Body text."]
+    for piece in ("<p title='a\" ", "<p a=\"", "<a ", "<p a='>", "<script "):
+        started = time.perf_counter()
+        extraction.blocks(piece * 50_000)
+        assert time.perf_counter() - started < 5
+
+
+def test_extra_columns_of_any_name(spark):
+    page = spark.createDataFrame([(1, "u", "<p>Text.</p>", 2, 3)], "page_id long, url string, html string, frame int, host int")
+    assert [r.text for r in extraction.main_text(page).collect()] == ["Text."]

@@ -6,13 +6,15 @@ list items belong to the slot of their container, so one that recurs never count
 Over all different pages of a host, a slot that most of them have belongs to the frame if
 
 * it holds the same text on all of them,
-* most of its text stands in links,
-* it is one short field, such as a date or an author, without a sentence or heading, or
-* an element around it is named as an advert, comments, a sidebar and the like.
+* most of its text stands in links, or
+* it is one short field, such as a date or an author, without a sentence or heading.
 
-The slot with the most text on most of its pages is never frame, nor is what shares a named
-element with it.  Copies of a page count once.  Where a page marks its article, only the
-slots inside are looked at.  Slots are summed up by ordinary aggregates, whatever the size
+The slot with the most text on most of its pages is never frame.  Copies of a page count once.
+
+Elements that are named as frame parts, and forms, are left out on each page by themselves:
+adverts, notices and reader comments always, others (a sidebar, a form) unless they hold the
+slot with the most text.  A part named as a header keeps its headings.  Where a page marks
+its article, only what stands inside is looked at.  Slots are summed up by ordinary aggregates, whatever the size
 of a host.  Null and empty pages have an empty text.
 """
 
@@ -21,7 +23,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,7 +35,9 @@ from tidepool.runtime import cut_lineage
 
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
+    # A tag; quotes enclose a value only right after its equals sign.  One that never ends takes the rest of the page.
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)"
+    r"|<[!?][^>]*>|[^<]+|<", re.I | re.S)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -48,10 +52,13 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split())
 SKIPPED = frozenset("head nav footer aside button dialog iframe object menu".split())
+# Names of classes, ids and roles: parts that never hold the article, parts that may, and those whose headings may be its own.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus newsletter notice notices "
+    "popup promo promotion respond sponsor sponsored subscribe".split())
 FRAME_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
-    "promotion related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "breadcrumb breadcrumbs footer menu modal nav navbar navigation related share sharing sidebar social toolbar widget".split())
+HEADER_NAMES = frozenset("banner header masthead".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text belongs to the slot of the container around them.
 FLOWING = HEADINGS | frozenset("p li dt dd blockquote pre figure figcaption address tr th".split())
@@ -62,21 +69,29 @@ FEWEST_PAGES = 3
 PAGE = 0
 
 
+class Part(NamedTuple):
+    """The outermost element around a text that is named as a part of the frame."""
+
+    slot: str = ""
+    foreign: bool = False  # never holds the article
+    header: bool = False
+
+
 class Element(NamedTuple):
-    """An open element: ``named`` is the slot of the outermost element around it with a name of frame parts."""
+    """An open element: ``part`` is its place in an element named as a part of the frame."""
 
     tag: str
     slot: str
     hidden: bool
     article: int  # 0 inside a marked article, 1 if that stands in a skipped element, 2 outside of any
-    named: str
+    part: Part
     children: Counter
 
 
 class Block(NamedTuple):
     slot: str
     article: int
-    named: str
+    part: Part
     text: str
     linked: int  # characters in links
     heading: bool
@@ -84,31 +99,34 @@ class Block(NamedTuple):
 
 def inner(around: Element, tag: str, attributes: str) -> Element:
     """The element that a start tag opens inside another one."""
-    _, slot, hidden, article, named, children = around
-    if tag in FLOWING:
-        return Element(tag, slot, hidden, article, named, children)
-    names = [] if tag in MAIN or tag in ("html", "body") or not attributes else sorted(
-        {name for found in NAMED.findall(attributes) for name in "".join(found).lower().split()})
-    step = ".".join([tag, *(name for name in names if not any(c.isdigit() for c in name))])
+    _, slot, hidden, article, part, children = around
+    names = set() if tag in MAIN or tag in ("html", "body") or not attributes else {
+        name for found in NAMED.findall(attributes) for name in "".join(found).lower().split()}
+    foreign = not FOREIGN_NAMES.isdisjoint(names)
+    header = not HEADER_NAMES.isdisjoint(names) or tag == "header" and article == 2
+    framed = foreign or header or tag == "form" or not FRAME_NAMES.isdisjoint(names)
+    if tag in FLOWING and not framed:
+        return Element(tag, slot, hidden, article, part, children)
+    step = ".".join([tag, *(name for name in sorted(names) if not any(c.isdigit() for c in name))])
     children[step] += 1
     slot = f"{slot}/{step}[{children[step]}]"
     if tag in MAIN and article == 2:
-        return Element(tag, slot, False, int(hidden), "", Counter())
-    if not named and (not FRAME_NAMES.isdisjoint(names) or tag == "header" and article == 2):
-        named = slot + "/"
-    return Element(tag, slot, hidden or tag in SKIPPED, article, named, Counter())
+        return Element(tag, slot, False, int(hidden), Part(), Counter())
+    if foreign and not part.foreign or framed and not part.slot:
+        part = Part(slot + "/", foreign, header)
+    return Element(tag, slot, hidden or tag in SKIPPED, article, part, Counter())
 
 
 def blocks(page: str | None) -> list[Block]:
-    """Blocks of a page in page order: those of its marked article, or else all outside skipped elements."""
+    """Blocks of a page in page order, without parts named as frame: those of its marked article, or else of the whole page."""
     found, text, linked, in_link = [], [], 0, False
-    stack = [Element("", "", False, 2, "", Counter())]
+    stack = [Element("", "", False, 2, Part(), Counter())]
 
     def close_block() -> None:
         nonlocal linked
         joined, top = " ".join("".join(text).split()), stack[-1]
         if joined and not top.hidden:
-            found.append(Block(top.slot, top.article, top.named, joined, linked, any(e.tag in HEADINGS for e in stack[-2:])))
+            found.append(Block(top.slot, top.article, top.part, joined, linked, any(e.tag in HEADINGS for e in stack[-2:])))
         text.clear()
         linked = 0
 
@@ -145,7 +163,18 @@ def blocks(page: str | None) -> list[Block]:
             stack.append(inner(stack[-1], tag, part[4]))
     close_block()
     nearest = min((b.article for b in found), default=2)
-    return [b for b in found if b.article == nearest]
+    found = [b for b in found if b.article == nearest]
+    fullest = f"{fullest_slot(b for b in found if not b.part.foreign)}/"
+    return [b for b in found if not b.part.slot or not b.part.foreign and (
+        fullest.startswith(b.part.slot) or b.part.header and b.heading)]
+
+
+def fullest_slot(found: Iterable[Block]) -> str:
+    """The slot with the most text outside of links; the first of equal ones."""
+    plain = Counter()
+    for block in found:
+        plain[block.slot] += len(block.text) - block.linked
+    return max(plain, key=plain.get, default="")
 
 
 def code(text: str) -> int:
@@ -162,27 +191,23 @@ def page_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for block in found:
                 slots.setdefault(block.slot, []).append(block)
             content = code("\n".join(b.text for b in found))
-            rows.append((host, content, PAGE, 0, 0, 0, False, False, False))
-            plain = {slot: sum(len(b.text) - b.linked for b in held) for slot, held in slots.items()}
-            fullest = max(plain, key=plain.get, default="")
+            rows.append((host, content, PAGE, 0, 0, 0, False, False))
+            fullest = fullest_slot(found)
             for slot, held in slots.items():
-                named = held[0].named
                 prose = any(b.heading or SENTENCE.search(b.text) for b in held)
                 rows.append((
                     host, content, code(slot), code("\n".join(b.text for b in held)), sum(len(b.text) for b in held),
-                    sum(b.linked for b in held), slot == fullest, len(held) == 1 and not prose,
-                    bool(named) and not f"{fullest}/".startswith(named) and not any(b.heading for b in held)))
+                    sum(b.linked for b in held), slot == fullest, len(held) == 1 and not prose))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE_SLOTS.split(", ")])
 
 
-PAGE_SLOTS = ("host string, content long, slot long, text long, chars long, linked long, fullest boolean, field boolean, "
-              "named boolean")
+PAGE_SLOTS = "host string, content long, slot long, text long, chars long, linked long, fullest boolean, field boolean"
 
 
 def frame_slots(pages: DataFrame) -> DataFrame:
     """``host, frame``: the slots of each host that hold no main text, judged over its different pages."""
     held = pages.select("host", "html").mapInPandas(page_slots, PAGE_SLOTS).dropDuplicates(["host", "content", "slot"])
-    share = {name: F.avg(F.col(name).cast("int")).alias(name) for name in ("fullest", "field", "named")}
+    share = {name: F.avg(F.col(name).cast("int")).alias(name) for name in ("fullest", "field")}
     slots = cut_lineage(held.groupBy("host", "slot").agg(
         F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("same"),
         F.try_divide(F.sum("linked"), F.sum("chars")).alias("linked"), *share.values()), "page-slots")
@@ -190,13 +215,14 @@ def frame_slots(pages: DataFrame) -> DataFrame:
     compared = F.col("pages") >= FEWEST_PAGES
     return slots.where(F.col("slot") != PAGE).join(sizes, "host").where(
         (F.col("pages") > MOST_PAGES * F.col("all_pages")) & (F.col("fullest") <= 0.5)
-        & (compared & (F.col("same") | (F.col("field") > 0.5)) | (F.col("linked") > 0.5) | (F.col("named") > 0.5))
+        & (compared & (F.col("same") | (F.col("field") > 0.5)) | (F.col("linked") > 0.5))
     ).groupBy("host").agg(F.collect_list("slot").alias("frame"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages (page_id, url, html)``."""
-    hosted = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)), F.lit("")))
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)), F.lit(""))
+    hosted = pages.select("page_id", "url", "html", host.alias("host"))
     # More than half of a host's different pages have each of these slots, so a host has few of them.
     frames = cut_lineage(frame_slots(hosted), "page-frames")
 
