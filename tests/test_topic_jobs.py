@@ -47,7 +47,7 @@ def plain_readings(folder):
     """Device readings of the topic, one archived line at a time."""
     out = Counter()
     for _, _, _, value, _ in model.records(folder, "value is not null"):
-        for line in bytes(value).decode("utf-8", errors="replace").replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+        for line in bytes(value).decode("utf-8", errors="replace").split("\n"):
             env = model.parse(line.encode())
             if model.outcome(line.encode(), env) != "ok" or model.op_of(env) not in ("r", "c", "u") or model.path(env, "source.table") != "device_flowdata":
                 continue

@@ -416,6 +416,27 @@ def table_growth_by_day(events: DataFrame) -> DataFrame:
     return days.withColumn("n_live", F.sum(F.col("n_added") - F.col("n_removed")).over(so_far))
 
 
+def daily_net_changes(events: DataFrame) -> DataFrame:
+    """One net ``change`` (insert, update or delete) per source row and UTC day, with the row before and after that day.
+
+    As in ``table_growth_by_day``, a row reaches the window as one entry a day.  Days that leave a
+    row as it was, compared as parsed JSON, give nothing.
+    """
+    e = events.where(F.col("ts_ms").between(0, LAST_MS)).withColumn("day", F.timestamp_millis("ts_ms").cast("date"))
+    image = F.when(F.col("op") != "d", E.json_text("after"))
+    daily = e.withColumn("image", F.struct(image.alias("row"))).groupBy("table_name", "id", "day").agg(
+        F.max_by("image", F.struct(*EVENT_ORDER)).alias("image")).select("table_name", "id", "day", F.col("image.row").alias("new_row"))
+    days = daily.withColumn("old_row", F.lag("new_row").over(Window.partitionBy("table_name", "id").orderBy("day")))
+    days = days.where(~F.col("old_row").eqNullSafe(F.col("new_row")))
+    # One element to explode, so that each row is parsed once.
+    both = F.struct(E.parse_envelope("old_row").alias("old"), E.parse_envelope("new_row").alias("new"))
+    days = days.withColumn("both", F.explode(F.array(both)))
+    change = F.when(F.col("old_row").isNull(), "insert").when(F.col("new_row").isNull(), "delete").when(
+        F.size(changed_names(F.col("both.old"), F.col("both.new"))) > 0, "update")
+    return days.withColumn("change", change).where("change is not null").select(
+        "table_name", "day", "id", "change", "old_row", "new_row")
+
+
 def invalid_transitions(events: DataFrame) -> DataFrame:
     """Events that contradict the row's state before them (live after r/c/u, missing after d or at start)."""
     keys = ["table_name", "id"]
@@ -443,6 +464,16 @@ def _same_json(x: Column, y: Column) -> Column:
     return F.when(unusual, F.coalesce(as_decimal, number(x) == number(y), F.lit(False))).otherwise(F.to_json(x) == F.to_json(y))
 
 
+def changed_names(before: Column, after: Column) -> Column:
+    """Sorted names of the members that differ between two ``map<string,variant>`` objects."""
+
+    def changed(k):
+        in_b, in_a = (F.array_contains(F.map_keys(side), k) for side in (before, after))
+        return (in_b != in_a) | ~_same_json(before[k], after[k])
+
+    return F.array_sort(F.filter(F.array_distinct(F.concat(F.map_keys(before), F.map_keys(after))), changed))
+
+
 def update_changed_fields(df: DataFrame) -> DataFrame:
     p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & (F.col("op") == "u"))
     before, after = E.member("env", "before"), E.member("env", "after")
@@ -455,14 +486,7 @@ def update_changed_fields(df: DataFrame) -> DataFrame:
         F.variant_get(after, "$", "map<string,variant>").alias("a"),
     )
     p = once_per_position(p)
-    names = F.array_distinct(F.concat(F.map_keys("b"), F.map_keys("a")))
-
-    def changed(k):
-        in_b = F.array_contains(F.map_keys("b"), k)
-        in_a = F.array_contains(F.map_keys("a"), k)
-        return (in_b != in_a) | ~_same_json(F.col("b")[k], F.col("a")[k])
-
-    p = p.withColumn("changed", F.array_sort(F.filter(names, changed)))
+    p = p.withColumn("changed", changed_names(F.col("b"), F.col("a")))
     return p.select("partition", "offset", "table_name", "id", "changed", F.size("changed").alias("n_changed"))
 
 
@@ -476,7 +500,8 @@ def device_readings(df: DataFrame) -> DataFrame:
     return p.dropna().where(F.col("collected_at").between(0, LAST_MS))
 
 
-def device_flow_hourly(df: DataFrame) -> DataFrame:
+def flow_readings(df: DataFrame) -> DataFrame:
+    """``device_id, up, down, at`` (epoch ms) of every device reading, with its position; repeats included."""
     p = parsed(df.where(F.col("value").isNotNull())).where((F.col("outcome") == E.OK) & F.col("op").isin(*VERSION_OPS))
     p = p.where(E.table_name("env") == "device_flowdata")
     after = E.member("env", "after")
@@ -487,9 +512,11 @@ def device_flow_hourly(df: DataFrame) -> DataFrame:
         E.as_bigint(E.path_variant("env", "after.down_bytes")).alias("down"),
         E.as_bigint(E.path_variant("env", "after.collected_at")).alias("at"),
     )
-    p = p.where(F.col("device_id").isNotNull() & F.col("up").isNotNull() & F.col("down").isNotNull()
-                & F.col("at").isNotNull())
-    p = once_per_position(p)
+    return p.dropna(subset=["device_id", "up", "down", "at"])
+
+
+def device_flow_hourly(df: DataFrame) -> DataFrame:
+    p = once_per_position(flow_readings(df))
     return p.groupBy("device_id", hour_of_ms(F.col("at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("up").alias("up_bytes"), F.sum("down").alias("down_bytes")
     )

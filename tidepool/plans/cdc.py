@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import envelope as E
 from tidepool.operators import changes as C
+from tidepool.operators import mirror
 from tidepool.operators.windows import sliding_count, tumbling_count
+from tidepool.runtime import cut_lineage, fresh_folder
 from tidepool.sources.tables import read_table
 
 
@@ -163,6 +165,27 @@ def cdc_table_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return C.table_growth_by_day(C.change_events(records(spark, folder)))
 
 
+def write_daily_changes(changes: DataFrame, folder: str) -> None:
+    """Write net changes to one folder per day; days that ``changes`` holds are replaced, others stay."""
+    changes.repartition("day", "id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+
+
+def cdc_daily_net_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily export of net changes for a warehouse, each day in its own folder."""
+    out = fresh_folder(spark, "daily-changes")
+    write_daily_changes(C.daily_net_changes(C.change_events(records(spark, folder))), out)
+    schema = "table_name string, id bigint, change string, old_row string, new_row string, day date"
+    return spark.read.schema(schema).parquet(out).select("table_name", "day", "id", "change", "old_row", "new_row")
+
+
+def cdc_mirror_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of every source table, after its current rows have been written with them."""
+    rows = cut_lineage(cdc_current_state(spark, folder).sortWithinPartitions("table_name"), "current-rows")
+    columns = cut_lineage(mirror.column_types(rows), "mirrored-columns")
+    mirror.write_tables(rows, columns, fresh_folder(spark, "mirrored-tables"))
+    return columns
+
+
 # DuckDB SQL over ``cdc_records`` stating what the byte- and order-level analyses above return.
 
 DEDUP_RECORDS_SQL = """

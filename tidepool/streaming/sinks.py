@@ -88,8 +88,8 @@ def text_archive(
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of an archive root as ``(line, bucket)``, through the sink's commit log."""
-    df = spark.read.schema("value string, bucket string").text(root)
+    """Lines of an archive root as ``(line, bucket)``, through the sink's commit log; only a line feed ends a line."""
+    df = spark.read.schema("value string, bucket string").text(root, lineSep="\n")
     return df.select(F.col("value").alias("line"), "bucket")
 
 
