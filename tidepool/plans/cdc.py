@@ -147,13 +147,16 @@ def cdc_update_changed_fields(spark: SparkSession, folder: str) -> DataFrame:
     return C.update_changed_fields(records(spark, folder))
 
 
-def cdc_user_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return C.user_rows(cdc_current_state(spark, folder))
-
-
 def write_user_dimension(spark: SparkSession, folder: str, target: str) -> None:
     """Write the typed user table to ``target``, replacing its previous contents."""
-    cdc_user_dimension(spark, folder).write.mode("overwrite").parquet(target)
+    C.user_rows(cdc_current_state(spark, folder)).write.mode("overwrite").parquet(target)
+
+
+def cdc_user_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Current users as a typed table, read back from where it was written."""
+    target = fresh_folder(spark, "users")
+    write_user_dimension(spark, folder, target)
+    return spark.read.parquet(target)
 
 
 def device_flow_hourly_bytes(spark: SparkSession, folder: str) -> DataFrame:
