@@ -130,3 +130,12 @@ def test_benchmark_items_of_every_length_match_brute_force(spark):
     benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.overlaps(documents, benchmark).collect()}
     assert found == {(i, n) for i, t in enumerate(texts) for n, item in items.items() if overlaps_plainly(t, item)}
+
+
+def test_lines_are_removed_beside_columns_of_any_name(spark):
+    line = "A line that is long enough to be compared with others."
+    rows = [(1, 5, f"{line}\nOne.", 6, 7), (2, 5, f"{line}\nTwo.", 6, 7), (3, 5, None, 6, 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text_hash int, text string, repeats int, others int")
+    left = line_dedup.remove_repeated_lines(documents)
+    assert left.columns == documents.columns
+    assert sorted(map(tuple, left.collect())) == [rows[0], (2, 5, "Two.", 6, 7), rows[2]]

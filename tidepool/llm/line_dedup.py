@@ -218,9 +218,11 @@ def line_report(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 def remove_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``documents`` with every repeated line taken out of ``text``; a text of repeats alone becomes empty."""
-    joined = _by_document(
-        documents.withColumn("text_hash", F.xxhash64("text")), repeated_lines(documents, max_edits))
+    # The other columns travel as one, so that no name of theirs can clash.
+    others = F.struct(*(F.col(name) for name in documents.columns if name != "text")).alias("others")
+    plain = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), others)
+    joined = _by_document(plain, repeated_lines(documents.select("doc_id", "text"), max_edits))
     kept = F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("repeats.line_no"), i)), "\n")
-    return joined.withColumn(
-        "text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(kept)).select(*documents.columns)
+    return joined.withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(kept)).select(
+        "others.*", "text").select(*documents.columns)
