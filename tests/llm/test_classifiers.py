@@ -1,5 +1,7 @@
 """Classifiers and language models: held-out accuracy on the tables, and defined results for odd rows."""
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -113,3 +115,16 @@ def test_toxicity_of_odd_texts(spark):
     texts = spark.createDataFrame([(t,) for t in [*ODD_TEXTS, "gr0bn1k", "hills"]], "text string")
     scores = [r.s for r in texts.select(toxicity.score(F.col("text"), *model).alias("s")).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[-2] > 0.5 > scores[-1]
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, tmp_path):
+    # Made-up insults: one in most toxic texts, thirty others in four texts each, among many plain ones.
+    rare = ["snark" + a + b + "ul" for a in "bdfgkl" for b in "aeiou"]
+    toxic = ["are you grobnik"] * 300 + [f"are you {word}" for word in rare] * 4
+    ids = [i for i in range(60_000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    rows = [(i, toxic[k] if k < len(toxic) else f"plain words about hills {i % 50}", int(k < len(toxic))) for k, i in enumerate(ids)]
+    table = pd.DataFrame(rows, columns=["doc_id", "text", "toxic"])
+    table[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
+    table[["doc_id", "toxic"]].to_parquet(tmp_path / "labels.parquet")
+    found = queries.toxicity_scores(spark, str(tmp_path)).toPandas().merge(table, on="doc_id")
+    assert found[found["toxic"] == 1]["score"].min() > found[found["toxic"] == 0]["score"].max()

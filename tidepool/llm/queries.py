@@ -23,7 +23,7 @@ from tidepool.llm import (
     topk,
     toxicity,
 )
-from tidepool.llm.labels import is_held_out, labelled_sample
+from tidepool.llm.labels import is_held_out, labelled_documents, labelled_sample
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -88,7 +88,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from labelled documents that are not held out."""
     documents = _table(spark, folder, "documents")
-    model = toxicity.fit(documents, labelled_sample(documents, _table(spark, folder, "labels"), "toxic"))
+    model = toxicity.fit(documents, labelled_documents(documents, _table(spark, folder, "labels"), "toxic"))
     return documents.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), *model).alias("score"),
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

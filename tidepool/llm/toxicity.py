@@ -20,6 +20,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,8 @@ COMMON = 0.0005  # share of texts that have a common word
 STRAY_COST = 8.0  # of a letter outside common words
 BEGINNINGS = (4, 5, 6, 7, 8)
 STRONGEST = 3
+RARE = 0.0005  # share of toxic documents that must have a feature of the lexicon
+AT_ONCE = 500_000  # counts held in memory before they are summed
 
 
 def corpus_model(documents: DataFrame) -> CharModel:
@@ -86,11 +89,11 @@ class Decoder:
             restored.append(letter)
         return "".join(reversed(restored))
 
-    def learn_words(self, sample: DataFrame) -> None:
-        """Remember the common words of ``sample (text)`` with their costs, to tell where words end among letters set apart."""
-        words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).groupBy(
+    def learn_words(self, texts: DataFrame) -> None:
+        """Remember the common words of all ``texts (text)`` with their costs, to tell where words end among letters set apart."""
+        words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).groupBy(
             "word").agg(F.count("*").alias("n"))
-        least = max(3.0, COMMON * sample.count())
+        least = max(3.0, COMMON * texts.count())
         table = words.where((F.col("n") >= least) & (F.length("word") > 0)).toPandas()  # at most 1 / COMMON times a text's words
         self.common = dict(zip(table["word"], (-np.log(table["n"] / table["n"].sum())).tolist()))
         self.beginnings = {word[:n] for word in self.common for n in range(1, len(word) + 1)}
@@ -180,34 +183,59 @@ def tokens(text: str | None) -> set[str]:
 
 
 def features(word: str) -> list[str]:
-    """A word and its beginnings."""
-    return [word, *(f"{word[:n]}~" for n in BEGINNINGS if len(word) > n)]
+    """A word and its beginnings, which many words share."""
+    return [word, *(intern(f"{word[:n]}~") for n in BEGINNINGS if len(word) > n)]
 
 
-def learn_lexicon(sample: DataFrame, decoder: Decoder) -> dict[str, float]:
-    """Features of toxic documents with the lower bound of their log-odds, from ``text, label`` rows of a bounded sample."""
+def count_features(texts: DataFrame, decoder: Decoder, wanted: frozenset[str] | None = None) -> DataFrame:
+    """``feature, n, n_trial``: how many of all ``texts (text, trial)`` have each feature, or each ``wanted`` one.
+
+    ``n_trial`` counts only texts marked ``trial``.  All texts have the empty feature.
+    """
+
+    def found(token: str) -> tuple[str, ...]:
+        every = {f for word in decoder.words(token) for f in features(word)}
+        return tuple(every if wanted is None else every & wanted)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = Words(decoder.words), {0: Counter(), 1: Counter()}
+        known, counts = Words(found), {True: Counter(), False: Counter()}
         for batch in batches:
-            for text, label in batch.itertuples(index=False):
-                words = {w for t in tokens(text) for w in known[t]}
-                counts[int(label)].update({f for w in words for f in features(w)} | {""})
-        for label, found in counts.items():
-            if found:
-                yield pd.DataFrame({"feature": list(found), "label": label, "n": list(found.values())})
-
-    counted = sample.select("text", "label").mapInPandas(run, "feature string, label int, n long").groupBy("feature").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
-    total = counted.where("feature = ''").first()
-    if total is None:
+            for text, trial in batch.itertuples(index=False):
+                counts[trial].update({""}.union(*map(known.__getitem__, tokens(text))))
+            if sum(map(len, counts.values())) > AT_ONCE:
+                yield from tables(counts)
+        yield from tables(counts)
+
+    def tables(counts: dict[bool, Counter]) -> Iterator[pd.DataFrame]:
+        for trial, n in counts.items():
+            if n:
+                yield pd.DataFrame({"feature": list(n), "trial": trial, "n": list(n.values())})
+            n.clear()
+
+    return texts.select("text", "trial").mapInPandas(run, "feature string, trial boolean, n long").groupBy("feature").agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum(F.when(F.col("trial"), F.col("n"))), F.lit(0)).alias("n_trial"))
+
+
+def count_by_label(labelled: DataFrame, decoder: Decoder) -> pd.DataFrame:
+    """Toxic and clean documents per feature, over all of ``labelled (text, label, trial)`` and over its trial part.
+
+    Only features of enough toxic documents can be in a lexicon, so the others are not counted in clean ones.
+    """
+    toxic = cut_lineage(count_features(labelled.where("label = 1"), decoder), "toxic-features")
+    total = toxic.where("feature = ''").first()
+    least = max(3.0, RARE * total["n"]) if total else 3.0
+    table = toxic.where((F.col("n") >= least) | (F.col("feature") == "")).toPandas()  # at most 1 / RARE times a text's features
+    clean = count_features(labelled.where("label = 0"), decoder, frozenset(table["feature"])).toPandas()
+    return table.merge(clean, "left", "feature", suffixes=("_toxic", "_clean")).fillna(0).set_index("feature")
+
+
+def lexicon_of(toxic: pd.Series, clean: pd.Series) -> dict[str, float]:
+    """Features of toxic documents with the lower bound of their log-odds, from the documents of either label that have them."""
+    if "" not in toxic.index:
         return {}
-    table = counted.where("toxic >= 3 and feature <> ''").toPandas()  # bounded by the sample
-    toxic, clean = table["toxic"], table["clean"]
-    odds = (np.log((toxic - np.sqrt(toxic) + 0.5) / (total["toxic"] + 1))
-            - np.log((clean + np.sqrt(clean) + 0.5) / (total["clean"] + 1)))
-    return {f: float(o) for f, o in zip(table["feature"], odds) if o > 0.5}
+    odds = (np.log((toxic - np.sqrt(toxic) + 0.5) / (toxic[""] + 1))
+            - np.log((clean + np.sqrt(clean) + 0.5) / (clean[""] + 1)))
+    return {f: float(o) for f, o in odds[(toxic >= 3) & (odds > 0.5)].items() if f}
 
 
 def evidence(text: Column, decoder: Decoder, lexicon: dict[str, float]) -> Column:
@@ -240,28 +268,31 @@ def evidence(text: Column, decoder: Decoder, lexicon: dict[str, float]) -> Colum
     return of(text)
 
 
-def fit(documents: DataFrame, sample: DataFrame) -> tuple[Decoder, dict[str, float], tuple[float, float]]:
+def fit(documents: DataFrame, labelled: DataFrame) -> tuple[Decoder, dict[str, float], tuple[float, float]]:
     """Decoder, lexicon and the (slope, offset) that turn evidence into a probability.
 
-    ``documents`` gives the character model; ``sample (doc_id, text, label)`` is a bounded
-    labelled sample: a lexicon of one half is measured on the other, then all of it makes
-    the final lexicon.
+    ``documents`` gives the character model, all of ``labelled (doc_id, text, label)`` the rest:
+    a trial lexicon of one half is measured on the other, then both halves make the final lexicon.
     """
-    decoder, sample = Decoder(corpus_model(documents)), cut_lineage(sample, "toxicity-sample")
-    decoder.learn_words(sample)
-    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    trial = learn_lexicon(sample.where(half == 0), decoder)
-    table = sample.where(half == 1).select("label", evidence(F.col("text"), decoder, trial).alias("x")).toPandas()
-    return decoder, learn_lexicon(sample, decoder), logistic(table["x"].to_numpy(float), table["label"].to_numpy(float))
-
-
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a slightly regularised logistic regression on one variable, by Newton steps."""
+    trial = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
+    decoder = Decoder(corpus_model(documents))
+    labelled = cut_lineage(labelled.withColumn("trial", trial), "toxicity-labels")
+    decoder.learn_words(labelled)
+    counts = count_by_label(labelled, decoder)
+    measured = evidence(F.col("text"), decoder, lexicon_of(counts["n_trial_toxic"], counts["n_trial_clean"]))
+    table = labelled.where(~F.col("trial")).select("label", F.round(measured, 3).alias("x")).groupBy("x", "label").agg(
+        F.count("*").alias("n")).orderBy("x", "label").toPandas()  # bounded by the rounding
+    line = logistic(*(table[name].to_numpy(float) for name in ("x", "label", "n")))
+    return decoder, lexicon_of(counts["n_toxic"], counts["n_clean"]), line
+
+
+def logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a slightly regularised logistic regression on one variable, by Newton steps; ``n`` weighs the points."""
     beta, design = np.zeros(2), np.column_stack([x, np.ones_like(x)])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - 0.01 * beta
-        beta += np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
+        slope = design.T @ (n * (y - p)) - 0.01 * beta
+        beta += np.linalg.solve((design * (n * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
     return float(beta[0]), float(beta[1])
 
 
