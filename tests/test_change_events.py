@@ -112,3 +112,9 @@ def test_members_match_python_json(spark, odd_dir):
         n[key] += 1
         dup[key] += len(names) != len(set(names))
     assert got == Counter((k, n[k], dup[k]) for k in n)
+
+
+def test_change_events_read_their_members_once(spark, sf0001):
+    plan = C.change_events(cdc.records(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("[source]" in line or "[after]" in line for line in filters)
