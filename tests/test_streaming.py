@@ -170,3 +170,13 @@ def test_incremental_current_state_equals_batch(spark, sf001):
     want = cdc.cdc_current_state(spark, sf001)
     key = lambda r: (r.table_name, r.id, r.last_op, r.last_ts_ms, r.row_json)
     assert Counter(map(key, got.collect())) == Counter(map(key, want.collect()))
+
+
+def test_archives_take_less_space_than_their_lines(spark, tmp_path):
+    # Made-up change events that repeat their member names.
+    rows = [(None, b'{"before":null,"after":{"id":%d,"name":"x"},"op":"c"}' % i, "t", 0, i, T0, 0) for i in range(500)]
+    spark.createDataFrame(rows, KAFKA_RECORD).coalesce(1).write.parquet(str(tmp_path / "cdc_records.parquet"))
+    root = fresh_folder(spark, "arch")
+    sa.archive_topic(spark, topic_from_files(spark, str(tmp_path)), root, fresh_folder(spark, "arch-chk"))
+    size = sum(os.path.getsize(p) for p in glob.glob(f"{root}/bucket=*/*"))
+    assert read_archive(spark, root).count() == 500 and size < sum(len(r[1]) for r in rows) / 2
