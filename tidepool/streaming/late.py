@@ -37,7 +37,9 @@ def count_windows(source: DataFrame, out: str, checkpoint: str, size: str = "3 s
         rows = C.keep_ops(batch).select("partition", "offset", "timestamp", "value", C.sex_of("env").alias("sex"), window.alias("w")).select(
             "partition", "offset", "timestamp", "value", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sex")
         closed = watermark(spark, out, batch_id - 1, delay_seconds)
-        rows = rows.withColumn("late", F.lit(False) if closed is None else F.col("window_end") <= closed).persist()
+        rows = rows.withColumn("late", F.lit(False) if closed is None else F.col("window_end") <= closed)
+        # Only late records need their value again.
+        rows = rows.withColumn("value", F.when(F.col("late"), F.col("value"))).persist()
         try:
             write(rows.where("late").drop("late"), "late")
             write(rows.where("not late").drop("late", "value"), "counted")
