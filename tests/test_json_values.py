@@ -47,3 +47,26 @@ def test_changed_fields_compare_numbers_by_value(spark):
     values = ['{"op":"u","before":{"id":1,"x":%s},"after":{"id":1,"x":%s}}' % pair[:2] for pair in pairs]
     rows = C.update_changed_fields(topic(spark, values)).orderBy("offset").collect()
     assert [r.n_changed == 1 for r in rows] == [changed for _, _, changed in pairs]
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_events_without_images_do_not_search_for_unusual_numbers(spark, capsys):
+    values = ['{"op":"c","source":{"table":"t"},"ts_ms":%s,"after":{"id":%d}}' % (number, i) for i, number in enumerate(NUMBERS)]
+    values += ['{"op":"c","source":{"table":"t"},"ts_ms":1,"after":{"id":%s}}' % number for number in NUMBERS]
+    events = C.change_events(topic(spark, values), images=False)
+    assert "RLIKE" not in plan_of(events, capsys)
+    whole = {n: int(n) for n in NUMBERS if n in ("12", "100", "0")}
+    assert sorted((r.id, r.ts_ms) for r in events.collect() if r.offset >= len(NUMBERS)) == sorted((n, 1) for n in whole.values())
+    assert {NUMBERS[r.id]: r.ts_ms for r in events.collect() if r.offset < len(NUMBERS)} == {n: whole.get(n) for n in NUMBERS}
+
+
+def test_only_current_rows_are_written_as_text(spark, capsys):
+    values = ['{"op":"u","source":{"table":"t"},"ts_ms":%d,"after":{"id":1,"x":%d.50}}' % (i, i) for i in range(3)]
+    state = C.current_state(C.change_events(topic(spark, values)))
+    assert not [line for line in plan_of(state, capsys).splitlines() if "partial_max" in line and "to_json" in line]
+    assert [r.row_json for r in state.collect()] == ['{"id":1,"x":2.50}']
