@@ -65,6 +65,13 @@ def test_events_without_images_do_not_search_for_unusual_numbers(spark, capsys):
     assert {NUMBERS[r.id]: r.ts_ms for r in events.collect() if r.offset < len(NUMBERS)} == {n: whole.get(n) for n in NUMBERS}
 
 
+def test_device_readings_do_not_search_for_unusual_numbers(spark, capsys):
+    values = ['{"op":"c","source":{"table":"device_flowdata"},"after":{"device_id":"d","up_bytes":%s,"down_bytes":2,"collected_at":3}}' % n for n in NUMBERS]
+    readings = C.flow_readings(topic(spark, values))
+    assert "RLIKE" not in plan_of(readings, capsys)
+    assert sorted(r.up for r in readings.collect()) == [0, 12, 100]
+
+
 def test_only_current_rows_are_written_as_text(spark, capsys):
     values = ['{"op":"u","source":{"table":"t"},"ts_ms":%d,"after":{"id":1,"x":%d.50}}' % (i, i) for i in range(3)]
     state = C.current_state(C.change_events(topic(spark, values)))
