@@ -5,6 +5,7 @@ import decimal
 import glob
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -59,3 +60,11 @@ def assert_same(df, folder, sql, cols=None):
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; {sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+def shuffles_with(df, column, capsys):
+    """How many shuffles in the plan of ``df`` move ``column``."""
+    capsys.readouterr()
+    df.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return sum(f"{column}#" in columns for columns in moved)

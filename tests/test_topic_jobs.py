@@ -4,9 +4,11 @@ import datetime
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import envelope_model as model
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffles_with
+from tidepool.operators.ordered import nested_running_sums, range_block
 from tidepool.plans import cdc
 from tidepool.runtime import fresh_folder
 from tidepool.sources.replay import read_slices, replay_slices
@@ -95,3 +97,17 @@ def test_counted_late_and_open_records_add_up(spark, folder):
     assert {(r.window_start, r.sex): r.n for r in published} == Counter((r.window_start, r.sex) for r in rows if r.outcome == "counted")
     assert len({(r.window_start, r.sex) for r in published}) == len(published)
     assert any(r.outcome == "late" for r in rows)
+
+
+def test_sums_of_two_nested_keys_move_wide_rows_once(spark, capsys):
+    rows = [(i % 7, i * 5 % 90, f"line {i * 11 % 13}", i, 1 + i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, ts long, text string, seq long, n int").withColumn("part", F.col("id") % 3)
+    order = ["ts", "text", "seq"]
+    got = nested_running_sums(df, "part", "id", "n", order, range_block(df, F.col("ts"), rows_per_block=50), "end", "place")
+    want, ends, places = {}, Counter(), Counter()
+    for key, _, _, seq, n in sorted(rows, key=lambda r: r[1:4]):
+        ends[key % 3] += n
+        places[key] += n
+        want[seq] = ends[key % 3], places[key]
+    assert [(r.seq, (r.end, r.place)) for r in got.orderBy("seq").collect()] == sorted(want.items())
+    assert shuffles_with(got, "text", capsys) == 1
