@@ -110,6 +110,19 @@ def test_every_record_goes_to_the_topic_of_its_table(spark, folder, folders):
     assert any(r.value is None and r.target for r in rows)
 
 
+def test_routing_reads_the_values_of_a_batch_once(spark, sf0001, folders):
+    records, read, stage = cdc.records(spark, sf0001), spark.sparkContext.accumulator(0), fresh_folder(spark, "slices")
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    count = F.udf(counted, "binary").asNondeterministic()
+    replay_slices(records, "offset", stage, "cdc_records", 2, after_each=lambda: routing.split_by_table(
+        read_slices(spark, stage, KAFKA_RECORD).withColumn("value", count("value")), *folders))
+    assert read.value == records.count()
+
+
 def test_takeover_starts_at_the_commits_and_restarts_from_its_own_progress(spark, sf0001, folders):
     records, commits = (read_table(spark, sf0001, name) for name in ("cdc_records", "consumer_offsets"))
     starts = resume_offsets(commits, records)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import envelope as E
 from tidepool.operators import changes as C
 from tidepool.operators.ordered import integer_block, running_max_before
-from tidepool.runtime import fresh_folder
+from tidepool.runtime import cut_lineage, fresh_folder
 from tidepool.sources.replay import replay_topic
 from tidepool.streaming.kept import keep_rows, kept_rows
 from tidepool.streaming.sinks import run_until_done
@@ -53,28 +53,28 @@ def split_by_table(source: DataFrame, out: str, checkpoint: str, trigger_interva
     def route(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = F.nullif(E.table_name("env"), F.lit(""))
+        # Written once: the steps that look for targets then read no values.
+        p = cut_lineage(C.parsed(batch).select(
+            "partition", "offset", "key", "value", "outcome", F.when(F.col("outcome") == E.OK, table).alias("target")), "judged-records")
+        tombstone = F.col("outcome") == E.TOMBSTONE
+        records = p.select("partition", "offset", "key", "target", tombstone.alias("tombstone"))
+        kept = kept_rows(spark, f"{out}/targets", KEY, batch_id, touched=records.where("tombstone"))
+        inherited = tombstone_targets(records, kept).dropDuplicates(["partition", "offset"])
+        tombstones = p.where(tombstone).drop("target").join(inherited, ["partition", "offset"], "left")
+        routed = p.where(~tombstone).unionByName(tombstones).withColumn("reason", F.when(
+            F.col("target").isNull(), F.when(tombstone, F.lit("no_earlier_record")).when(
+                F.col("outcome") == E.OK, F.lit("no_table")).otherwise(F.col("outcome")))).drop("outcome")
         # One shuffle puts copies of a position together and partitions in offset order.
-        ordered = batch.repartitionByRange("partition", "offset").dropDuplicates(["partition", "offset"])
-        p = C.parsed(ordered).select(
-            "partition", "offset", "key", "value", "outcome", F.when(F.col("outcome") == E.OK, table).alias("target")).persist()
-        try:
-            records = p.select("partition", "offset", "key", "target", F.col("value").isNull().alias("tombstone"))
-            kept = kept_rows(spark, f"{out}/targets", KEY, batch_id, touched=records.where("tombstone"))
-            inherited = tombstone_targets(records, kept)
-            tombstones = p.where("value is null").drop("target").join(inherited, ["partition", "offset"], "left")
-            routed = p.where("value is not null").unionByName(tombstones).withColumn("reason", F.when(
-                F.col("target").isNull(), F.when(F.col("outcome") == E.TOMBSTONE, F.lit("no_earlier_record")).when(
-                    F.col("outcome") == E.OK, F.lit("no_table")).otherwise(F.col("outcome")))).drop("outcome")
-            in_order = routed.repartitionByRange("partition", "offset").sortWithinPartitions("target", "partition", "offset")
-            in_order.where("target is not null").write.mode("overwrite").partitionBy("target").parquet(f"{out}/topics/batch_id={batch_id}")
-            routed.where("target is null").drop("target").write.mode("overwrite").parquet(f"{out}/aside/batch_id={batch_id}")
-            if kafka:
-                in_order.where("target is not null").select(
-                    F.concat(F.lit(topic_prefix), "target").alias("topic"), "key", "value").write.format("kafka").options(**kafka).save()
-            keep_rows(records.where("target is not null and key is not null").groupBy(*KEY).agg(
-                F.max_by("target", "offset").alias("target")), f"{out}/targets", KEY, batch_id)
-        finally:
-            p.unpersist()
+        in_order = routed.where("target is not null").repartitionByRange("partition", "offset").dropDuplicates(
+            ["partition", "offset"]).sortWithinPartitions("target", "partition", "offset")
+        in_order.write.mode("overwrite").partitionBy("target").parquet(f"{out}/topics/batch_id={batch_id}")
+        routed.where("target is null").drop("target").dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(
+            f"{out}/aside/batch_id={batch_id}")
+        if kafka:
+            in_order.select(F.concat(F.lit(topic_prefix), "target").alias("topic"), "key", "value").write.format(
+                "kafka").options(**kafka).save()
+        keep_rows(records.where("target is not null and key is not null").groupBy(*KEY).agg(
+            F.max_by("target", "offset").alias("target")), f"{out}/targets", KEY, batch_id)
 
     return run_until_done(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route), trigger_interval)
 
