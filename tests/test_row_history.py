@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.compare import shuffles_with
+from tidepool.functions.envelope import json_text
 from tidepool.operators import changes as C
 from tidepool.plans import cdc
 
@@ -45,6 +47,14 @@ def test_row_history(spark, events):
     assert got == want
 
 
+def test_copies_of_events_count_once_without_a_shuffle_of_their_own(spark, sf0001, capsys):
+    events = C.change_events(cdc.records(spark, sf0001), once=False).withColumn("row_json", json_text("after")).drop("after")
+    numbered = C.numbered_events(events.unionByName(events), once=["partition", "offset"])
+    want = C.numbered_events(events.dropDuplicates(["partition", "offset"]))
+    assert Counter(numbered.select(*want.columns).collect()) == Counter(want.collect())
+    assert shuffles_with(numbered, "row_json", capsys) == 1
+
+
 def test_invalid_transitions(spark, events):
     folder, by_key = events
     want = Counter()
