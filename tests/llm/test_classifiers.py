@@ -108,6 +108,12 @@ def test_repeated_letters_are_found_in_words_of_any_length(spark):
     assert found == [found[0]] * 3 and found[0] > 0.5 and plain == 0
 
 
+def test_words_without_a_wanted_feature_are_set_aside():
+    reach = toxicity.Reach({"goblin", "grum~"})
+    assert all(word in reach for word in ("goblin", "gobbliin", "grumpy", "grrummpy"))
+    assert not any(word in reach for word in ("gobbler", "grub", "rumpus", ""))
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = [(i, f"plain words about hills {i}", 0) for i in range(40)] + [(i + 40, "you silly grobnik", 1) for i in range(20)]
     sample = spark.createDataFrame(rows, "doc_id long, text string, label int")

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from sys import intern
 
 import numpy as np
@@ -144,6 +144,8 @@ class Decoder:
 
     def words(self, token: str) -> list[str]:
         """All words behind a token, or behind letters set apart by blanks or marks."""
+        if token.isalpha() and not STRETCHED.search(token):
+            return [token]
         core = token.lstrip(OPENING).rstrip(EDGES)
         if " " in token:
             return self.split("".join(c for c in core if c.isalpha() or c in SYMBOLS))
@@ -171,7 +173,9 @@ class Words(dict):
 def tokens(text: str | None) -> set[str]:
     """Different tokens of a text, lower-cased; runs of three or more single characters also joined, with and without blanks."""
     found = (text or "").lower().split()
-    single = [i for i, token in enumerate(found) if len(token) == 1 or not token.isalnum() and len(token.strip(EDGES)) == 1]
+    different = set(found)
+    letters = {token for token in different if len(token) == 1 or not token.isalnum() and len(token.strip(EDGES)) == 1}
+    single = [i for i, token in enumerate(found) if token in letters] if letters else []
     joined, start = set(), 0
     for k in range(1, len(single) + 1):
         if k == len(single) or single[k] != single[k - 1] + 1:
@@ -179,7 +183,7 @@ def tokens(text: str | None) -> set[str]:
                 run = [t if len(t) == 1 else t.strip(EDGES) for t in found[single[start]:single[k - 1] + 1]]
                 joined.update(("".join(run), " ".join(run)))
             start = k
-    return joined.union(found)
+    return different | joined
 
 
 def features(word: str) -> list[str]:
@@ -187,14 +191,29 @@ def features(word: str) -> list[str]:
     return [word, *(intern(f"{word[:n]}~") for n in BEGINNINGS if len(word) > n)]
 
 
+class Reach:
+    """Tells quickly that a word has none of some features, however its repeated letters are restored."""
+
+    def __init__(self, wanted: Iterable[str]):
+        self.words = {REPEATED.sub(r"\1", f) for f in wanted}
+        self.beginnings = {REPEATED.sub(r"\1", f[:-1]) for f in wanted if f.endswith("~")}
+
+    def __contains__(self, word: str) -> bool:
+        bare = REPEATED.sub(r"\1", word)
+        return bare in self.words or not self.beginnings.isdisjoint(
+            (bare[:4], bare[:5], bare[:6], bare[:7], bare[:8], bare[:3], bare[:2], bare[:1]))
+
+
 def count_features(texts: DataFrame, decoder: Decoder, wanted: frozenset[str] | None = None) -> DataFrame:
     """``feature, n, n_trial``: how many of all ``texts (text, trial)`` have each feature, or each ``wanted`` one.
 
     ``n_trial`` counts only texts marked ``trial``.  All texts have the empty feature.
     """
 
+    reach = None if wanted is None else Reach(wanted)
+
     def found(token: str) -> tuple[str, ...]:
-        every = {f for word in decoder.words(token) for f in features(word)}
+        every = {f for word in decoder.words(token) if reach is None or word in reach for f in features(word)}
         return tuple(every if wanted is None else every & wanted)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,14 +260,12 @@ def lexicon_of(toxic: pd.Series, clean: pd.Series) -> dict[str, float]:
 def evidence(text: Column, decoder: Decoder, lexicon: dict[str, float]) -> Column:
     """Sum of the log-odds of the strongest different words of each whole text."""
 
-    # No variant of a word is in the lexicon unless the two begin alike without their repeated letters.
-    starts = {REPEATED.sub(r"\1", f.rstrip("~"))[:4] for f in lexicon}
+    reach = Reach(lexicon)
 
     def strengths(token: str) -> dict[str, float] | None:
         found = {}
         for word in decoder.words(token):
-            bare = REPEATED.sub(r"\1", word)
-            if starts.isdisjoint((bare[:4], bare[:3], bare[:2], bare[:1])):
+            if word not in reach:
                 continue
             odds, best = max((lexicon.get(f, 0.0), v) for v in decoder.variants(word) for f in features(v))
             if odds:
