@@ -66,6 +66,13 @@ def test_column_types_hold_all_values(spark):
     assert {r.text for r in written.collect()} == {"a", "1", "true"}
 
 
+def test_mirrored_rows_are_those_of_the_current_state(spark, folder):
+    rows = C.current_rows(cdc.records(spark, folder)).withColumn("row_json", json_text("row"))
+    state = cdc.cdc_current_state(spark, folder).select("table_name", "id", "row_json")
+    assert Counter(rows.select(*state.columns).collect()) == Counter(state.collect()) != Counter()
+    assert set(mirror.column_types(rows).collect()) == set(mirror.column_types(state).collect())
+
+
 def test_every_table_is_mirrored(spark, folder):
     got = {(r.table_name, r.column_name): r.n_rows for r in cdc.cdc_mirror_tables(spark, folder).collect()}
     want = Counter()
